@@ -540,3 +540,16 @@ SELECT fk_player, fk_opponent, count(*) AS maps, count(DISTINCT match_id) AS mat
        count(*) FILTER (WHERE map_win) AS maps_won,
        count(*) FILTER (WHERE NOT map_win) AS maps_lost, avg(fantasy_score) AS mean_score
 FROM fact_ext WHERE fk_opponent IS NOT NULL GROUP BY 1, 2""")
+
+
+def _strength_sql() -> str:
+    from .teams import _STRENGTH_CTE
+    return _STRENGTH_CTE
+
+
+SPLIT_BY_OPPONENT_STRENGTH_SQL = with_fact(_strength_sql() + """
+SELECT f.fk_player, CASE WHEN s.win_rate IS NULL THEN 'unrated' WHEN s.win_rate >= 0.5
+                         THEN 'strong' ELSE 'weak' END AS bucket,
+       count(*) AS maps, avg(f.fantasy_score) AS mean_score
+FROM fact_ext f LEFT JOIN strength s ON s.region = f.region AND s.fk_team = f.fk_opponent
+GROUP BY 1, 2""")

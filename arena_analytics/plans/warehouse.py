@@ -362,3 +362,32 @@ __all__ = [
     "fact_player_map_stats", "filter_audit", "read_output", "recurring_ingest",
     "stage_sources", "table_row_counts", "warehouse_dry_run", "write_warehouse",
 ]
+
+
+_OUTPUT_COUNTS = """
+SELECT 'dim_region' AS table_name, CAST(3 AS BIGINT) AS rows
+UNION ALL SELECT 'dim_player', count(*) FROM person WHERE job = 'player'
+UNION ALL SELECT 'dim_team', count(*) FROM team
+UNION ALL SELECT 'dim_gamemap', count(*) FROM game_map
+UNION ALL SELECT 'dim_hero', count(*) FROM game_hero
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'fact_player_map_stats', count(*) FROM fact_ext"""
+
+BUILD_WAREHOUSE_SQL = with_fact(_OUTPUT_COUNTS)
+
+WAREHOUSE_DRY_RUN_SQL = with_fact(f"""
+, c AS ({_OUTPUT_COUNTS})
+SELECT table_name, rows,
+       CASE WHEN table_name = 'fact_player_map_stats' THEN
+         (SELECT count(*) FROM (SELECT DISTINCT region, tournament_id FROM fact_ext)) END
+         AS partitions
+FROM c""")
+
+_SOURCE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in WAREHOUSE_SOURCES)
+
+STAGE_SOURCES_SQL = _SOURCE_COUNTS
+
+TABLE_ROW_COUNTS_SQL = with_fact(f"""
+SELECT 'source' AS layer, table_name, rows FROM ({_SOURCE_COUNTS})
+UNION ALL SELECT 'output', table_name, rows FROM ({_OUTPUT_COUNTS})""")
