@@ -270,7 +270,9 @@ def recurring_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str,
     one.  Fact partitions are replaced with dynamic partition overwrite, so
     other tournaments keep their files; a partition of a given tournament
     that is left without rows is overwritten with nothing.  Returns the
-    warehouse's fact rows of those tournaments afterwards.
+    warehouse's fact rows of those tournaments afterwards (a read of the
+    stored table: collect or write it before the next refresh replaces the
+    files it lists).
     """
     wh = warehouse_dir.rstrip("/")
     ids = _ids_frame(spark, tournament_ids)

@@ -85,8 +85,12 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
 
 def append_fact_stream(spark: SparkSession, stats_path: str, sources: Sources, sink: str,
                        checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every available stat file: enrich, filter and append to a
-    Parquet table partitioned by region, then tournament_id."""
+    """Process every stat file not yet seen: enrich, filter and append to a
+    Parquet table partitioned by region, then tournament_id.
+
+    One sink belongs to one checkpoint: the sink's commit log numbers its
+    batches, and a rerun with the same checkpoint resumes after the last
+    committed one."""
     stream = read_stream(spark, stats_path, "player_map_stats", max_files_per_trigger)
     rows = kept_stat_rows(stream, sources)
     _run(rows.writeStream.format("parquet").outputMode("append")

@@ -1,0 +1,36 @@
+"""Reading sources over JDBC, parallel on the id column, from an in-memory
+embedded Derby database (in process; no server or port)."""
+
+from __future__ import annotations
+
+import os
+
+from arena_analytics.plans.fact import FactBuild
+from arena_analytics.sources.readers import Sources
+from arena_analytics.sources.schemas import SOURCE_SCHEMAS
+
+URL = "jdbc:derby:memory:arena_sources;create=true"
+PROPS = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def test_fact_from_jdbc_equals_fact_from_files(spark, test_data_dir):
+    src = os.path.join(test_data_dir, "sf0.001")
+    files = Sources.files(spark, src)
+    views = {}
+    for name, schema in SOURCE_SCHEMAS.items():
+        files[name].write.jdbc(URL, f"src_{name}", mode="overwrite", properties=PROPS)
+        # Derby stores Spark strings as CLOB, which cannot be compared in a
+        # pushed-down filter; read them through a query that casts them.
+        cols = ", ".join(f'CAST("{f.name}" AS VARCHAR(1000)) AS "{f.name}"'
+                         if f.dataType.simpleString() == "string" else f'"{f.name}"'
+                         for f in schema.fields)
+        views[name] = f"(SELECT {cols} FROM src_{name}) v_{name}"
+    db = Sources.jdbc(spark, URL, PROPS, db_tables=views,
+                      partitioning={"player_map_stats": ("id", 0, 10_000_000, 4),
+                                    "match_map": ("id", 0, 1_000_000, 2)})
+    stats = db["player_map_stats"]
+    assert stats.rdd.getNumPartitions() == 4
+    assert stats.count() == files["player_map_stats"].count()
+    got = FactBuild(db).fact
+    want = FactBuild(files).fact
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
