@@ -89,7 +89,27 @@ class FactBuild:
 
     @property
     def dim_time(self) -> DataFrame:
-        return self._memo("dim_time", lambda: D.dim_time(self.filtered, self.options.region_ids))
+        """Week dimension of the filtered rows.
+
+        The set of (phase, week) pairs depends only on each kept stat row's
+        map and own date, so the stat table is first reduced to its distinct
+        (match_map_id, match_start_date) pairs among rows with a person, a
+        partial aggregation that ships about one row per map instead of one
+        per player, and only those pairs are joined to the map context.
+        """
+        def make():
+            s = self.sources
+            keys = (s["player_map_stats"].where(F.col("person_id").isNotNull())
+                    .select("match_map_id", "match_start_date").distinct())
+            context = enrich.map_context(s["match_map"], s["matches"], s["tournament_phase"],
+                                         s["tournament"])
+            start = X.match_start("match_start_date", "m_start_date")
+            rows = keys.join(context, "match_map_id", "left").withColumns({
+                "person_id": F.lit(0).cast("long"),
+                "week_number": X.week_number(start, "phase_start_date")})
+            kept = filters.apply_filters(rows, self.options.steps())
+            return D.dim_time(kept, self.options.region_ids)
+        return self._memo("dim_time", make)
 
     @property
     def extended_fact(self) -> DataFrame:
