@@ -29,7 +29,8 @@ MICROS_PER_HOUR = 3_600_000_000
 
 def latest_at_or_before(left: DataFrame, right: DataFrame, keys: Sequence[str],
                         left_time: str, right_time: str, tie_break: Sequence[str],
-                        values: Sequence[str], block_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                        values: Sequence[str],
+                        block_micros: int | None = MICROS_PER_HOUR) -> DataFrame:
     """Left rows (all kept, repeats included) with ``values`` of the right
     row of equal ``keys`` that has the greatest (``right_time``,
     ``tie_break``) with ``right_time <= left_time``; NULL when there is none
@@ -37,7 +38,8 @@ def latest_at_or_before(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
     ``keys`` must name the same columns on both sides; ``values`` and
     ``tie_break`` are right-side columns whose names must not clash with the
-    left side's.
+    left side's.  ``block_micros=None`` scans each key in one window, for
+    keys whose row count is bounded by construction.
     """
     lcols = left.columns
     l = left.select(*keys, F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
@@ -53,8 +55,12 @@ def latest_at_or_before(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  F.col("_r").cast(r_typed["_r"].dataType))
     r = r.select(*keys, "_t", "_side",
                  F.col("_l").cast(l.schema["_l"].dataType), "_rk", "_r")
-    timed = l.where(F.col("_t").isNotNull()).unionByName(r).withColumn(
-        "_blk", F.floor(F.unix_micros("_t") / block_micros).cast("long"))
+    timed = l.where(F.col("_t").isNotNull()).unionByName(r)
+    untimed = left.where(F.col(left_time).isNull()).select(
+        *lcols, F.lit(None).cast(r_typed["_r"].dataType).alias("_v"))
+    if block_micros is None:
+        return _scan_whole_keys(timed, keys, lcols, values, untimed)
+    timed = timed.withColumn("_blk", F.floor(F.unix_micros("_t") / block_micros).cast("long"))
     bkeys = list(keys) + ["_blk"]
 
     # Latest right row of each block, carried forward to later blocks.
@@ -75,7 +81,16 @@ def latest_at_or_before(left: DataFrame, right: DataFrame, keys: Sequence[str],
                            F.last("_r", ignorenulls=True).over(within).alias("_in"))
     hits = join_null_safe(scanned.where(F.col("_side") == 1), carry, bkeys, "left")
     found = hits.select("_l.*", F.coalesce("_in", "_carry").alias("_v"))
-    untimed = left.where(F.col(left_time).isNull()).select(
-        *lcols, F.lit(None).cast(r_typed["_r"].dataType).alias("_v"))
+    return found.unionByName(untimed).select(*lcols, *[F.col(f"_v.{v}").alias(v)
+                                                       for v in values])
+
+
+def _scan_whole_keys(timed: DataFrame, keys: Sequence[str], lcols: Sequence[str],
+                     values: Sequence[str], untimed: DataFrame) -> DataFrame:
+    """One window per key: for keys whose groups are bounded by construction."""
+    w = (Window.partitionBy(*keys).orderBy("_t", "_side", "_rk")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = timed.select("_side", "_l", F.last("_r", ignorenulls=True).over(w).alias("_v"))
+    found = scanned.where(F.col("_side") == 1).select("_l.*", "_v")
     return found.unionByName(untimed).select(*lcols, *[F.col(f"_v.{v}").alias(v)
                                                        for v in values])

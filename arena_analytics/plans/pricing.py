@@ -44,9 +44,11 @@ def price_fact(build: FactBuild) -> DataFrame:
     right = quotes.select(F.col("person_id").alias("fk_player"),
                           F.col("tournament_phase_id").alias("stage_id"), "quoted_at",
                           F.col("id").alias("quote_id"), "price")
+    # A (player, phase) key holds one phase's quotes and weeks: bounded by the
+    # phase's length, so one window per key suffices.
     found = latest_at_or_before(wanted, right, ["fk_player", "stage_id"], "week_start",
                                 "quoted_at", ["quote_id"], ["price", "quote_id", "quoted_at"],
-                                block_micros=7 * MICROS_PER_DAY)
+                                block_micros=None)
     return found.where(F.col("quote_id").isNotNull()).select(
         "fk_player", "fk_time", "stage_id", "week_number", "price", "quote_id", "quoted_at")
 
@@ -191,6 +193,27 @@ def _role_table(costs: np.ndarray, scores: np.ndarray, need: int, cap: int):
     return best, take
 
 
+def _max_plus(total: np.ndarray, role_best: np.ndarray, cap: int):
+    """merged[c] = max over c1 of total[c1] + role_best[c - c1], with the
+    smallest such c1 in split[c]."""
+    merged = np.full(cap + 1, -np.inf)
+    split = np.zeros(cap + 1, dtype=int)
+    c1 = np.flatnonzero(np.isfinite(total))
+    c2 = np.flatnonzero(np.isfinite(role_best))
+    if len(c1) == 0 or len(c2) == 0:
+        return merged, split
+    cost = c1[:, None] + c2[None, :]
+    value = total[c1][:, None] + role_best[c2][None, :]
+    first = np.broadcast_to(c1[:, None], cost.shape)
+    keep = cost <= cap
+    cost, value, first = cost[keep], value[keep], first[keep]
+    order = np.lexsort((first, -value, cost))
+    costs, at = np.unique(cost[order], return_index=True)
+    merged[costs] = value[order][at]
+    split[costs] = first[order][at]
+    return merged, split
+
+
 def _backtrack(take: np.ndarray, costs: np.ndarray, need: int, cost: int) -> list[int]:
     chosen, k, c = [], need, cost
     for i in range(len(costs) - 1, -1, -1):
@@ -217,15 +240,7 @@ def _best_lineup(slots: Mapping[str, int], budget: float, step: float):
             costs = np.rint(cand["price"].to_numpy(dtype=float) / step).astype(int)
             best, take = _role_table(costs, cand["fantasy_score"].to_numpy(dtype=float),
                                      need, cap)
-            # merged[c] = max over c1 of total[c1] + best[need, c - c1]
-            merged = np.full(cap + 1, -np.inf)
-            split = np.zeros(cap + 1, dtype=int)
-            for c1 in np.flatnonzero(np.isfinite(total)):
-                cand_total = np.full(cap + 1, -np.inf)
-                cand_total[c1:] = total[c1] + best[need, :cap + 1 - c1]
-                better = cand_total > merged
-                merged = np.where(better, cand_total, merged)
-                split = np.where(better, c1, split)
+            merged, split = _max_plus(total, best[need], cap)
             stages.append((role, need, cand, costs, take, split))
             total = merged
         if not np.isfinite(total).any():
@@ -268,8 +283,11 @@ def best_lineups(candidates: DataFrame, budget: float = 50.0,
     pool = (priced.withColumn("_r", F.row_number().over(w))
             .where(F.col("_r") <= F.col("_need"))
             .select("fk_time", "role", "fk_player", "price", "fantasy_score"))
-    return pool.groupBy("fk_time").applyInPandas(_best_lineup(dict(slots), budget, step),
-                                                 LINEUP_SCHEMA)
+    # The solver is Python: spread the weeks over all cores explicitly, since
+    # adaptive coalescing would pack a small input into a single task.
+    parallelism = pool.sparkSession.sparkContext.defaultParallelism
+    return (pool.repartition(parallelism, "fk_time").groupBy("fk_time")
+            .applyInPandas(_best_lineup(dict(slots), budget, step), LINEUP_SCHEMA))
 
 
 def lineup_optimizer(spark: SparkSession, source_dir: str, budget: float = 50.0) -> DataFrame:

@@ -119,3 +119,17 @@ def test_asof_matches_brute_force(spark):
         cands = [x for x in quotes if x[1] == r.p and lt is not None and x[2] <= lt]
         want = max(cands, key=lambda x: (x[2], x[0])) if cands else None
         assert r.quote_id == (want[0] if want else None), r
+
+
+def test_asof_without_blocks_matches_blocked(spark):
+    rnd = random.Random(9)
+    quotes = [(q, rnd.randint(1, 3), BASE + timedelta(hours=rnd.randint(0, 300)),
+               rnd.randint(1, 9) * 0.5) for q in range(120)]
+    lefts = [(i, rnd.randint(1, 4), BASE + timedelta(hours=rnd.randint(-10, 320)))
+             for i in range(150)]
+    q = spark.createDataFrame(quotes, "quote_id long, p long, qt timestamp, price double")
+    left = spark.createDataFrame(lefts, "sid long, p long, lt timestamp")
+    args = (left, q, ["p"], "lt", "qt", ["quote_id"], ["price", "quote_id"])
+    blocked = sorted(tuple(r) for r in latest_at_or_before(*args).collect())
+    whole = sorted(tuple(r) for r in latest_at_or_before(*args, block_micros=None).collect())
+    assert blocked == whole
