@@ -26,6 +26,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .copies import COPIES, COPY, collapse_copies, expand_copies
+
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -65,16 +67,23 @@ def _with_blocks(df: DataFrame, blocks: Sequence[Column]) -> tuple[DataFrame, li
 
 def positions(df: DataFrame, entity: Sequence[str], order: Sequence[str],
               blocks: Sequence[Column], sums: Mapping[str, Column] | None = None,
-              position: str = "position") -> DataFrame:
+              position: str = "position", weight: str | None = None) -> DataFrame:
     """Add a 1-based ``position`` along ``order`` within each entity and, for
     each ``sums`` entry, the running sum up to and including the row (NULLs
-    count as 0)."""
+    count as 0).
+
+    With ``weight``, each row stands for that many consecutive identical rows:
+    ``position`` is the position of its last copy and the sums include all of
+    its copies (the caller multiplies values by the weight).
+    """
     sums = dict(sums or {})
     rows, blk = _with_blocks(df, blocks)
-    rows = rows.select("*", *[F.coalesce(c, F.lit(0)).alias(f"_v_{k}") for k, c in sums.items()])
+    w = F.col(weight) if weight else F.lit(1).cast("long")
+    rows = rows.select("*", w.alias("_w"),
+                       *[F.coalesce(c, F.lit(0)).alias(f"_v_{k}") for k, c in sums.items()])
     keys = list(entity) + blk
     summary = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
+        F.sum("_w").alias("_n"), *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
     before = Window.partitionBy(*entity).orderBy(*blk).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = summary.select(
@@ -84,7 +93,7 @@ def positions(df: DataFrame, entity: Sequence[str], order: Sequence[str],
     within = Window.partitionBy(*keys).orderBy(*asc(order))
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.select(
-        "*", F.row_number().over(within).alias("_rn"),
+        "*", F.sum("_w").over(upto).alias("_rn"),
         *[F.sum(f"_v_{k}").over(upto).alias(f"_run_{k}") for k in sums])
     joined = join_null_safe(local, offsets, keys)
     return joined.select(
@@ -99,32 +108,46 @@ def rolling_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str],
     entity's order (fewer at the start); NULL values are skipped and the mean
     is NULL when none remain.  Returns the rows with ``position`` added.
 
-    The window total is S(p) - S(p - n) for running sums S; S(p - n) comes
-    from an equi-join on (entity, position), a unique key.
+    Identical rows are collapsed first and numbered as one weighted row, then
+    expanded; the window total is S(p) - S(p - n) for running sums S, with
+    S(p - n) found by an equi-join on (entity, position), a unique key.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     v = F.col(value)
-    pos = positions(df, entity, order, blocks,
-                    sums={"_s": v.cast("double"), "_c": v.isNotNull().cast("long")})
-    back = pos.select(*entity, (F.col("position") + F.lit(n)).alias("position"),
-                      F.col("_s").alias("_s_back"), F.col("_c").alias("_c_back"))
-    j = join_null_safe(pos, back, list(entity) + ["position"], "left")
+    k = F.col(COPIES)
+    pos = positions(collapse_copies(df), entity, order, blocks, weight=COPIES,
+                    sums={"_s": v.cast("double") * k, "_c": v.isNotNull().cast("long") * k})
+    # Copy i (from 0) of a row with k copies sits k - 1 - i places before the
+    # row's last copy, whose position and sums ``positions`` returned.
+    rows = expand_copies(pos.withColumn("_k", k))
+    behind = F.col("_k") - 1 - F.col(COPY)
+    each = rows.select(
+        *df.columns, (F.col("position") - behind).alias("position"),
+        (F.col("_s") - behind * F.coalesce(v.cast("double"), F.lit(0.0))).alias("_s"),
+        (F.col("_c") - behind * v.isNotNull().cast("long")).alias("_c"))
+    back = each.select(*entity, (F.col("position") + F.lit(n)).alias("position"),
+                       F.col("_s").alias("_s_back"), F.col("_c").alias("_c_back"))
+    j = join_null_safe(each, back, list(entity) + ["position"], "left")
     total = F.col("_s") - F.coalesce(F.col("_s_back"), F.lit(0.0))
     count = F.col("_c") - F.coalesce(F.col("_c_back"), F.lit(0))
     return j.select(*df.columns, "position", F.when(count > 0, total / count).alias(out))
 
 
 def runs(df: DataFrame, entity: Sequence[str], order: Sequence[str],
-         blocks: Sequence[Column], value: str, run: str = "run") -> DataFrame:
+         blocks: Sequence[Column], value: str, run: str = "run",
+         expand: bool = True) -> DataFrame:
     """Number the maximal runs of equal ``value`` along each entity's order
     (1, 2, ...).  ``value`` must not be NULL.
 
-    A row starts a run when the row before it (within its block, else the
-    last row of the entity's previous block) has another value; the run
-    number is the running count of starts.
+    Identical rows are collapsed first (a copy never starts a run).  A row
+    starts a run when the row before it (within its block, else the last row
+    of the entity's previous block) has another value; the run number is the
+    running count of starts.  With ``expand=False`` the distinct rows are
+    returned with their multiplicity in ``_copies``.
     """
-    rows, blk = _with_blocks(df, blocks)
+    grouped = collapse_copies(df)
+    rows, blk = _with_blocks(grouped, blocks)
     keys = list(entity) + blk
     within = Window.partitionBy(*keys).orderBy(*asc(order))
     block_last = (rows.withColumn("_rd", F.row_number().over(
@@ -133,19 +156,20 @@ def runs(df: DataFrame, entity: Sequence[str], order: Sequence[str],
     prev_block = block_last.select(
         *keys, F.lag("_last").over(Window.partitionBy(*entity).orderBy(*blk))
         .alias("_prev_block"))
-    # Row number and lag come from one window pass so that tied (identical)
-    # rows are seen in the same order by both.
+    # Row number and lag come from one window pass, so rows tied in the order
+    # are seen in the same order by both.
     local = rows.select("*", F.row_number().over(within).alias("_seq"),
                         F.lag(value).over(within).alias("_lag"))
     ranked = join_null_safe(local, prev_block, keys)
     prev = F.when(F.col("_seq") == 1, F.col("_prev_block")).otherwise(F.col("_lag"))
     flagged = ranked.withColumn("_start", (prev.isNull() | (prev != F.col(value))).cast("long"))
-    # Copies of one row now differ in _start only; the first pass's row
-    # number keeps them in the order the flags were computed in.
-    numbered = positions(flagged.select(*df.columns, "_start", "_seq"), entity,
+    # The first pass's row number keeps tied rows in the order the flags were
+    # computed in.
+    numbered = positions(flagged.select(*grouped.columns, "_start", "_seq"), entity,
                          list(order) + ["_seq"], blocks, sums={run: F.col("_start")},
                          position="_pos")
-    return numbered.select(*df.columns, F.col(run).cast("long").alias(run))
+    out = numbered.select(*df.columns, COPIES, F.col(run).cast("long").alias(run))
+    return expand_copies(out).drop(COPY) if expand else out
 
 
 def top_n(df: DataFrame, entity: Sequence[str], order_desc: Sequence[Column], n: int,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import MICROS_PER_DAY, safe_ratio
 from ..operators import sequence as Q
 from ..operators.asof import latest_at_or_before
+from ..operators.copies import collapse_copies, expand_copies
 from ..sources.readers import Sources
 from .fact import FactBuild
 from .players import weekly_lines
@@ -132,9 +133,14 @@ WINDOW w AS (PARTITION BY person_id, tournament_phase_id ORDER BY quoted_at NULL
 def prices_at_maps(fact: DataFrame, quotes: DataFrame) -> DataFrame:
     right = usable_quotes(quotes).select(F.col("person_id").alias("fk_player"), "quoted_at",
                                          F.col("id").alias("quote_id"), "price")
-    left = fact.select("stat_id", "fk_player", "match_start")
-    return latest_at_or_before(left, right, ["fk_player"], "match_start", "quoted_at",
-                               ["quote_id"], ["price", "quote_id"])
+    # Repeated fact rows share their lookup: look up each distinct row once and
+    # expand the copies afterwards, so a large group of copies never sits in
+    # one time block.
+    left = collapse_copies(fact.select("stat_id", "fk_player", "match_start"))
+    found = latest_at_or_before(left, right, ["fk_player"], "match_start", "quoted_at",
+                                ["quote_id"], ["price", "quote_id"])
+    return expand_copies(found).select("stat_id", "fk_player", "match_start", "price",
+                                       "quote_id")
 
 
 def price_at_match(spark: SparkSession, source_dir: str) -> DataFrame:

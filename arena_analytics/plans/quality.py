@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..operators import dimensions as D
+from ..operators.copies import COPIES, collapse_copies, expand_copies
 from ..session import fresh_dir
 from ..sources.readers import Sources
 from ..sources.schemas import SOURCE_SCHEMAS
@@ -259,13 +260,10 @@ QUARANTINE_RULES = ("orphan_map", "null_person", "null_team", "team_not_in_match
                     "null_counter", "negative_counter", "score_mismatch", "repeated_row")
 
 
-def judge_stat_rows(sources: Sources) -> DataFrame:
-    """Every raw stat row with the first rule it fails (``reason``, NULL when
-    clean).  Rules: orphan_map, null_person, null_team, team_not_in_match,
-    null_counter, negative_counter, score_mismatch, repeated_row (the second
-    and later copies of a row identical in every column)."""
-    stats = sources["player_map_stats"]
-    cols = stats.columns
+def _distinct_verdicts(sources: Sources) -> DataFrame:
+    """Distinct raw stat rows with their number of copies and the first of
+    rules 1-7 they fail (NULL when none)."""
+    stats = collapse_copies(sources["player_map_stats"])
     teams = (sources["match_map"].select(F.col("id").alias("_mm_id"), F.col("match_id").alias("_m"))
              .join(sources["matches"].select(F.col("id").alias("_m"), "team1_id", "team2_id"),
                    "_m", "left"))
@@ -275,7 +273,6 @@ def judge_stat_rows(sources: Sources) -> DataFrame:
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in COUNTERS])
     any_negative = reduce(lambda a, b: a | b, [F.col(c) < 0 for c in COUNTERS])
     cached = F.col("cached_fantasy_score")
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
     reason = (F.when(F.col("_mm_id").isNull(), "orphan_map")
               .when(F.col("person_id").isNull(), "null_person")
               .when(team.isNull(), "null_team")
@@ -283,9 +280,34 @@ def judge_stat_rows(sources: Sources) -> DataFrame:
                                 F.lit(False)), "team_not_in_match")
               .when(any_null, "null_counter")
               .when(any_negative, "negative_counter")
-              .when(cached.isNull() | (cached != formula), "score_mismatch")
-              .when(F.col("_copy") > 1, "repeated_row"))
-    return j.withColumn("_copy", copy_no).select(*cols, reason.alias("reason"))
+              .when(cached.isNull() | (cached != formula), "score_mismatch"))
+    return j.select(*stats.columns, reason.alias("reason"))
+
+
+def split_stat_rows(sources: Sources) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with ``reason``).
+
+    Rules, first failure wins: orphan_map, null_person, null_team,
+    team_not_in_match, null_counter, negative_counter, score_mismatch, and
+    repeated_row for the second and later copies of a row identical in every
+    column.  Identical rows are judged once as a group; only quarantined
+    copies are expanded again, in bounded chunks.
+    """
+    cols = SOURCE_SCHEMAS["player_map_stats"].fieldNames()
+    verdicts = _distinct_verdicts(sources)
+    clean = verdicts.where(F.col("reason").isNull()).select(*cols)
+    failed = verdicts.where(F.col("reason").isNotNull())
+    repeats = (verdicts.where(F.col("reason").isNull() & (F.col(COPIES) > 1))
+               .withColumn(COPIES, F.col(COPIES) - 1)
+               .withColumn("reason", F.lit("repeated_row")))
+    quarantined = expand_copies(failed.unionByName(repeats)).select(*cols, "reason")
+    return clean, quarantined
+
+
+def judge_stat_rows(sources: Sources) -> DataFrame:
+    """Every raw stat row with the first rule it fails (NULL when clean)."""
+    clean, quarantined = split_stat_rows(sources)
+    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
 
 
 def quarantine_stat_rows(spark: SparkSession, source_dir: str,
@@ -294,11 +316,9 @@ def quarantine_stat_rows(spark: SparkSession, source_dir: str,
     first failed rule) under ``output_dir``; return each row's verdict as
     read back from the two tables, so every input row appears exactly once."""
     out = (output_dir or fresh_dir(spark, "quarantine")).rstrip("/")
-    judged = judge_stat_rows(Sources.files(spark, source_dir))
-    (judged.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").parquet(f"{out}/clean"))
-    (judged.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{out}/quarantined"))
+    clean, quarantined = split_stat_rows(Sources.files(spark, source_dir))
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantined")
     clean = spark.read.parquet(f"{out}/clean").select(
         F.col("id").alias("stat_id"), F.lit(False).alias("quarantined"),
         F.lit(None).cast("string").alias("reason"))

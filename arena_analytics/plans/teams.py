@@ -124,12 +124,12 @@ def spells(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("fk_team").isNotNull()).select(
         "fk_player", "fk_team", "match_start", "match_id", "match_map_id", "stat_id")
     numbered = Q.runs(rows, ["fk_player"], order, Q.time_blocks("match_start", "match_id"),
-                      "fk_team", run="spell")
+                      "fk_team", run="spell", expand=False)
     key = F.struct(*[F.col(c) for c in order])
     first = F.min_by(F.struct("match_id", "match_start"), key)
     last = F.max_by(F.struct("match_id", "match_start"), key)
     g = numbered.groupBy("fk_player", "spell", "fk_team").agg(
-        F.count(F.lit(1)).alias("maps"), first.alias("_first"), last.alias("_last"))
+        F.sum("_copies").alias("maps"), first.alias("_first"), last.alias("_last"))
     return g.select("fk_player", "spell", "fk_team", "maps",
                     F.col("_first.match_id").alias("first_match_id"),
                     F.col("_first.match_start").alias("first_start"),

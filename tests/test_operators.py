@@ -133,3 +133,34 @@ def test_asof_without_blocks_matches_blocked(spark):
     blocked = sorted(tuple(r) for r in latest_at_or_before(*args).collect())
     whole = sorted(tuple(r) for r in latest_at_or_before(*args, block_micros=None).collect())
     assert blocked == whole
+
+
+def test_copies_round_trip_in_chunks(spark):
+    from arena_analytics.operators.copies import collapse_copies, expand_copies
+    rows = [(1, "a")] * 7 + [(2, None)] * 3 + [(3, "c")]
+    df = spark.createDataFrame(rows, "x long, y string")
+    grouped = collapse_copies(df)
+    assert grouped.count() == 3
+    back = expand_copies(grouped, chunk=2)
+    assert sorted(back.drop("_copy").collect(), key=str) == sorted(df.collect(), key=str)
+    numbers = sorted(r._copy for r in back.where("x = 1").collect())
+    assert numbers == list(range(7))
+
+
+def test_sequence_operators_with_a_large_group_of_copies(spark):
+    # One row repeated many times next to ordinary rows of the same entity.
+    base = [(1, BASE + timedelta(minutes=m), m, m, float(m % 5), 10 + m % 2) for m in range(30)]
+    hot = [(1, BASE + timedelta(minutes=12, seconds=30), 12, 999, 2.5, 10)] * 250
+    rows = base + hot
+    df = spark.createDataFrame(rows, SCHEMA)
+    pdf = _sorted(pd.DataFrame(rows, columns=["e", "t", "g", "k", "v", "team"]).assign(
+        t=lambda x: pd.to_datetime(x["t"], utc=True)))
+    got = Q.rolling_mean(df, ["e"], ORDER, Q.time_blocks("t", "g"), "v", 4).toPandas()
+    want = pdf.assign(position=range(1, len(pdf) + 1),
+                      rolling_mean=pdf["v"].rolling(4, min_periods=1).mean().to_numpy())
+    got = got.sort_values("position").reset_index(drop=True)
+    assert list(got["position"]) == list(want["position"])
+    assert (abs(got["rolling_mean"].to_numpy() - want["rolling_mean"].to_numpy()) < 1e-9).all()
+    runs = Q.runs(df, ["e"], ORDER, Q.time_blocks("t", "g"), "team").toPandas()
+    change = (pdf["team"] != pdf["team"].shift()).astype(int).cumsum()
+    assert sorted(runs["run"]) == sorted(change)
