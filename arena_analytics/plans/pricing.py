@@ -301,3 +301,37 @@ def lineup_optimizer(spark: SparkSession, source_dir: str, budget: float = 50.0)
     price budget, from weekly scores and the prices in force."""
     build = FactBuild.files(spark, source_dir)
     return best_lineups(weekly_candidates(build.extended_fact, price_fact(build)), budget)
+
+
+# --------------------------------------------------------------------------
+# Price trajectory
+
+def price_trajectory(prices: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Each priced player-week beside the player's previous priced week of the
+    same phase: price change and the weekly fantasy totals of both weeks."""
+    scores = weekly.select("fk_player", "fk_time", F.col("fantasy_score").alias("week_score"))
+    rows = prices.join(scores, ["fk_player", "fk_time"], "left")
+    w = Window.partitionBy("fk_player", "stage_id").orderBy("week_number")
+    return rows.select(
+        "fk_player", "fk_time", "stage_id", "week_number", "price",
+        F.lag("price").over(w).alias("prev_price"), "week_score",
+        F.lag("week_score").over(w).alias("prev_week_score"),
+    ).withColumn("price_change", F.col("price") - F.col("prev_price"))
+
+
+def player_price_trajectory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether fantasy prices follow form: each player's weekly price in a
+    phase next to the previous priced week's price and both weeks' scores."""
+    build = FactBuild.files(spark, source_dir)
+    return price_trajectory(price_fact(build), weekly_lines(build.extended_fact))
+
+
+PLAYER_PRICE_TRAJECTORY_SQL = with_fact(_PRICE_CTE + """
+, w AS (SELECT fk_player, fk_time, sum(fantasy_score) AS week_score FROM fact_ext
+        WHERE fk_time IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT pp.fk_player, pp.fk_time, pp.stage_id, pp.week_number, pp.price,
+             lag(pp.price) OVER x AS prev_price, w.week_score,
+             lag(w.week_score) OVER x AS prev_week_score
+      FROM pp LEFT JOIN w USING (fk_player, fk_time)
+      WINDOW x AS (PARTITION BY pp.fk_player, pp.stage_id ORDER BY pp.week_number))
+SELECT *, price - prev_price AS price_change FROM r""")

@@ -35,3 +35,13 @@ def scoped_maps(sources: Sources, regions: Sequence[str] = X.DEFAULT_REGIONS,
         "match_id", "tournament_id", "region", "team1_id", "team2_id",
         F.col("winning_team_id").alias("match_winner"), "start_date")
     return sources["match_map"].withColumnRenamed("id", "match_map_id").join(m, "match_id")
+
+
+def ban_slots(maps: DataFrame) -> DataFrame:
+    """Each map's two ban slots as rows: ``hero_id`` banned by ``banned_by``
+    (team 1's ban belongs to the match's team 1); NULL bans are skipped."""
+    slots = F.array(F.struct(F.col("team1_ban_id").alias("hero_id"),
+                             F.col("team1_id").alias("banned_by")),
+                    F.struct(F.col("team2_ban_id").alias("hero_id"),
+                             F.col("team2_id").alias("banned_by")))
+    return maps.select("*", F.inline(slots)).where(F.col("hero_id").isNotNull())

@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import safe_ratio
@@ -15,7 +15,7 @@ from ..operators import sequence as Q
 from ..sources.readers import Sources
 from .fact import FactBuild
 from .reference_sql import with_fact
-from .scope import scoped_matches, scoped_maps
+from .scope import ban_slots, scoped_matches, scoped_maps
 
 MEASURES = ("fantasy_score", "eliminations", "assists", "deaths", "damage", "healing",
             "mitigated")
@@ -417,3 +417,45 @@ def elo_table(sources: Sources, k: float = 32.0, initial: float = 1500.0) -> Dat
 def team_elo_ratings(spark: SparkSession, source_dir: str, k: float = 32.0) -> DataFrame:
     """Elo rating of every team per region after all decided in-scope matches."""
     return elo_table(Sources.files(spark, source_dir), k)
+
+
+# --------------------------------------------------------------------------
+# Ban priorities
+
+def ban_priorities(sources: Sources) -> DataFrame:
+    """Per region and team: how often it bans each hero, the share of its ban
+    slots that hero takes, its rank among the team's bans, and the team's map
+    record on maps where it banned the hero."""
+    slots = ban_slots(scoped_maps(sources)).withColumnRenamed("banned_by", "team_id")
+    w = F.col("winning_team_id")
+    decided = (w == F.col("team1_id")) | (w == F.col("team2_id"))
+    per_hero = (slots.where(F.col("team_id").isNotNull())
+                .groupBy("region", "team_id", "hero_id").agg(
+                    F.count(F.lit(1)).alias("bans"), F.count_if(decided).alias("decided"),
+                    F.count_if(w == F.col("team_id")).alias("wins")))
+    total = F.sum("bans").over(Window.partitionBy("region", "team_id"))
+    ranked = Q.rank_desc(per_hero.withColumn("share", F.col("bans") / total),
+                         ["region", "team_id"], "bans")
+    return ranked.select("region", "team_id", "hero_id", "bans", "share", "rank", "decided",
+                         "wins", safe_ratio("wins", "decided").alias("win_rate"))
+
+
+def team_ban_priority(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which heroes each team bans most, and how it fares when it does."""
+    return ban_priorities(Sources.files(spark, source_dir))
+
+
+TEAM_BAN_PRIORITY_SQL = f"""WITH {_SCOPED_MAPS},
+b AS (SELECT region, team1_id AS team_id, team1_ban_id AS hero_id, winning_team_id AS w,
+             team1_id, team2_id FROM smm
+      UNION ALL SELECT region, team2_id, team2_ban_id, winning_team_id, team1_id, team2_id
+      FROM smm),
+g AS (SELECT region, team_id, hero_id, count(*) AS bans,
+             count(*) FILTER (WHERE w = team1_id OR w = team2_id) AS decided,
+             count(*) FILTER (WHERE w = team_id) AS wins
+      FROM b WHERE hero_id IS NOT NULL AND team_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT region, team_id, hero_id, bans,
+       bans / sum(bans) OVER (PARTITION BY region, team_id) AS share,
+       CAST(rank() OVER (PARTITION BY region, team_id ORDER BY bans DESC) AS INT) AS rank,
+       decided, wins, wins / nullif(decided, 0) AS win_rate
+FROM g"""

@@ -12,7 +12,7 @@ from ..sources.readers import Sources
 from ..sources.schemas import FACT_COLUMNS
 from .fact import FactBuild
 from .reference_sql import FACT_SELECT, with_fact
-from .scope import scoped_maps
+from .scope import ban_slots, scoped_maps
 
 
 def labelled_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -173,18 +173,10 @@ SELECT tournament_id, map_id, region, count(*) AS maps,
 FROM smm WHERE map_id IS NOT NULL GROUP BY 1, 2, 3"""
 
 
-def _ban_slots(maps: DataFrame) -> DataFrame:
-    slots = F.array(F.struct(F.col("team1_ban_id").alias("hero_id"),
-                             F.col("team1_id").alias("banned_by")),
-                    F.struct(F.col("team2_ban_id").alias("hero_id"),
-                             F.col("team2_id").alias("banned_by")))
-    return maps.select("*", F.inline(slots)).where(F.col("hero_id").isNotNull())
-
-
 def ban_rates(sources: Sources) -> DataFrame:
     maps = scoped_maps(sources)
     per_tournament = maps.groupBy("tournament_id").agg(F.count(F.lit(1)).alias("maps"))
-    bans = _ban_slots(maps).groupBy("tournament_id", "hero_id", "region").agg(
+    bans = ban_slots(maps).groupBy("tournament_id", "hero_id", "region").agg(
         F.count(F.lit(1)).alias("bans"))
     heroes = sources["game_hero"].select(F.col("id").alias("hero_id"),
                                          F.col("name").alias("hero_name"))
@@ -210,7 +202,7 @@ FROM c JOIN tm USING (tournament_id) LEFT JOIN game_hero h ON h.id = c.hero_id""
 
 
 def ban_results(sources: Sources) -> DataFrame:
-    slots = _ban_slots(scoped_maps(sources))
+    slots = ban_slots(scoped_maps(sources))
     w = F.col("winning_team_id")
     decided = (w == F.col("team1_id")) | (w == F.col("team2_id"))
     g = slots.groupBy("region", "hero_id").agg(
