@@ -313,18 +313,29 @@ def judge_stat_rows(sources: Sources) -> DataFrame:
 def quarantine_stat_rows(spark: SparkSession, source_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Split raw stat rows into a clean table and a quarantine table (with the
-    first failed rule) under ``output_dir``; return each row's verdict as
-    read back from the two tables, so every input row appears exactly once."""
+    first failed rule); return each row's verdict as read back from them.
+
+    Both tables come from one pass over the stats: a single write partitioned
+    by verdict, so ``<output_dir>/verdict=clean`` is the clean table and
+    ``<output_dir>/verdict=quarantined`` the quarantine table.  Every input
+    row lands in exactly one of them.
+    """
     out = (output_dir or fresh_dir(spark, "quarantine")).rstrip("/")
     clean, quarantined = split_stat_rows(Sources.files(spark, source_dir))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantined")
-    clean = spark.read.parquet(f"{out}/clean").select(
-        F.col("id").alias("stat_id"), F.lit(False).alias("quarantined"),
-        F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(f"{out}/quarantined").select(
-        F.col("id").alias("stat_id"), F.lit(True).alias("quarantined"), "reason")
-    return clean.unionByName(bad)
+    rows = (clean.withColumn("reason", F.lit(None).cast("string"))
+            .withColumn("verdict", F.lit("clean"))
+            .unionByName(quarantined.withColumn("verdict", F.lit("quarantined"))))
+    rows.write.mode("overwrite").partitionBy("verdict").parquet(out)
+    stored = spark.read.parquet(out)
+    return stored.select(F.col("id").alias("stat_id"),
+                         (F.col("verdict") == "quarantined").alias("quarantined"), "reason")
+
+
+def quarantine_tables(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(clean table, quarantine table) written by ``quarantine_stat_rows``."""
+    out = output_dir.rstrip("/")
+    clean = spark.read.parquet(f"{out}/verdict=clean").drop("reason")
+    return clean, spark.read.parquet(f"{out}/verdict=quarantined")
 
 
 QUARANTINE_STAT_ROWS_SQL = f"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import expressions as X
 from ..operators import dimensions as D
 from ..operators import enrich, filters
-from ..session import fresh_dir
+from ..session import apply_job_settings, fresh_dir
 from ..sources.readers import Sources, read_files
 from ..sources.schemas import (FACT_COLUMNS, OUTPUT_SCHEMAS, OUTPUT_TABLES, SOURCE_SCHEMAS,
                                WAREHOUSE_SOURCES)
@@ -230,6 +230,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, output_dir: str | None
     """Full refresh: read the nine sources, write six dimensions and the fact
     partitioned by region then tournament_id, and return (table_name, rows)
     counted from the written tables."""
+    apply_job_settings(spark)  # ANSI casts: a bad value fails the build
     out = output_dir or fresh_dir(spark, "warehouse")
     write_warehouse(Sources.files(spark, source_dir), out, _options(regions, complete_only))
     return reduce(DataFrame.unionByName, [
@@ -344,6 +345,7 @@ def stage_sources(spark: SparkSession, source_dir: str, stage_dir: str | None =
     all see the same rows however often they read them.  Returns
     (table_name, rows) counted from the staged copies.
     """
+    apply_job_settings(spark)  # ANSI casts: a bad value fails the staging
     out = (stage_dir or fresh_dir(spark, "staged-sources")).rstrip("/")
     src = sources or Sources.files(spark, source_dir)
     for name in WAREHOUSE_SOURCES:

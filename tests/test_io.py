@@ -128,8 +128,7 @@ def test_quarantine_puts_every_row_in_exactly_one_table(spark, test_data_dir):
     out = _scratch()
     verdicts = quality.quarantine_stat_rows(spark, src, out)
     stats = spark.read.parquet(f"{src}/player_map_stats.parquet")
-    clean = spark.read.parquet(f"{out}/clean")
-    bad = spark.read.parquet(f"{out}/quarantined")
+    clean, bad = quality.quarantine_tables(spark, out)
     assert clean.count() + bad.count() == stats.count() == verdicts.count()
     assert _rows(clean.unionByName(bad.drop("reason"))) == _rows(stats)
     assert bad.where(F.col("reason").isNull()).count() == 0
