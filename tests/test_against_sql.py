@@ -9,10 +9,11 @@ import os
 import pytest
 
 import oracle
-from arena_analytics.plans import players, pricing, quality, teams, views, warehouse
+from arena_analytics.plans import (players, pricing, quality, stages, teams, views,
+                                   warehouse)
 from arena_analytics.streaming import ingest
 
-MODULES = (warehouse, quality, players, teams, pricing, views, ingest)
+MODULES = (stages, warehouse, quality, players, teams, pricing, views, ingest)
 JOBS = sorted(
     (m.__name__.rsplit(".", 1)[1], name)
     for m in MODULES for name in dir(m)
@@ -34,4 +35,4 @@ def test_job_matches_sql(spark, test_data_dir, folder, module, name):
 
 
 def test_every_sql_statement_has_a_job():
-    assert len(JOBS) >= 60
+    assert len(JOBS) >= 90
