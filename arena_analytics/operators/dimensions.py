@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..sources.schemas import OUTPUT_SCHEMAS
+from .sequence import positions
 
 
 def dim_region(spark: SparkSession, region_ids: Mapping[str, int] = X.REGION_IDS) -> DataFrame:
@@ -52,18 +53,30 @@ def phase_weeks(filtered: DataFrame, region_ids: Mapping[str, int] = X.REGION_ID
             .drop("region"))
 
 
-def dim_time(filtered: DataFrame, region_ids: Mapping[str, int] = X.REGION_IDS) -> DataFrame:
-    """Week dimension: ids 1..n without gaps by phase id, then week.
+# Phases per numbering block: weeks are numbered within ranges of phase ids,
+# and block offsets are carried from one summary row per block.
+PHASES_PER_BLOCK = 1000
+
+
+def number_weeks(weeks: DataFrame, start: int = 0) -> DataFrame:
+    """Add ``id``: start + 1, start + 2, ... in order of stage_id, then
+    week_number, without gaps.
 
-    The numbering window has no partition key, but it sees one row per
-    distinct (phase, week), never fact rows.
+    No task sorts all weeks: the order is cut into ranges of phase ids, each
+    range is numbered on its own and offset by the sizes of the ranges
+    before it.
     """
-    order = Window.orderBy(F.col("stage_id").asc_nulls_first(),
-                           F.col("week_number").asc_nulls_first())
-    return (phase_weeks(filtered, region_ids)
-            .withColumn("id", F.row_number().over(order).cast("long"))
-            .select("id", "week_number", "stage_id", "stage_name", "stage_type",
-                    "tournament_id", "fk_region"))
+    block = [F.coalesce(F.floor(F.col("stage_id") / PHASES_PER_BLOCK), F.lit(-1)).cast("long")]
+    numbered = positions(weeks, [], ["stage_id", "week_number"], block, position="_pos")
+    return numbered.withColumn("id", (F.lit(int(start)) + F.col("_pos")).cast("long")).drop(
+        "_pos")
+
+
+def dim_time(filtered: DataFrame, region_ids: Mapping[str, int] = X.REGION_IDS) -> DataFrame:
+    """Week dimension: ids 1..n without gaps by phase id, then week."""
+    return number_weeks(phase_weeks(filtered, region_ids)).select(
+        "id", "week_number", "stage_id", "stage_name", "stage_type", "tournament_id",
+        "fk_region")
 
 
 def attach_time_key(filtered: DataFrame, dim_time_df: DataFrame) -> DataFrame:

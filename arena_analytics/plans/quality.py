@@ -141,14 +141,16 @@ def integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         f = f.join(ids(dim, f"_{key}", fixed), F.col(key) == F.col(f"_{key}"), "left")
     unknown = [F.count_if(F.col(key).isNotNull() & F.col(f"_{key}_ok").isNull())
                for key, _, _ in lookups]
-    checks = f.agg(*[u.alias(n) for u, n in zip(unknown, INTEGRITY_CHECKS)],
+    key_checks = INTEGRITY_CHECKS[:-1]
+    checks = f.agg(*[u.alias(n) for u, n in zip(unknown, key_checks)],
                    F.count_if(F.col("fk_time").isNull()).alias("time_null"))
-    grain = (fact.groupBy("fk_player", "match_map_id").agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("grain_repeat")))
-    both = checks.crossJoin(grain)
-    return both.select(F.inline(F.array(*[
+    per_check = checks.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("breaches"))
-        for n in INTEGRITY_CHECKS])))
+        for n in key_checks])))
+    grain = (fact.groupBy("fk_player", "match_map_id").agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("breaches"))
+             .select(F.lit("grain_repeat").alias("check"), "breaches"))
+    return per_check.unionByName(grain)
 
 
 def integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:

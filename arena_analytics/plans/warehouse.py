@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
@@ -278,18 +278,14 @@ def recurring_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str,
     wh = warehouse_dir.rstrip("/")
     ids = _ids_frame(spark, tournament_ids)
     build = FactBuild.files(spark, source_dir, FactOptions(complete_only=True))
-    rows = build.filtered.join(F.broadcast(ids), "tournament_id", "left_semi")
+    rows = build.filtered.join(ids, "tournament_id", "left_semi")
 
     old_weeks = read_output(spark, wh, "dim_time")
     fresh = (D.phase_weeks(rows, build.options.region_ids)
              .join(old_weeks.select("stage_id", "week_number"),
                    ["stage_id", "week_number"], "left_anti"))
-    top = old_weeks.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
-    order = Window.orderBy(F.col("stage_id").asc_nulls_first(),
-                           F.col("week_number").asc_nulls_first())
-    added = (fresh.crossJoin(F.broadcast(top))
-             .withColumn("id", (F.col("top") + F.row_number().over(order)).cast("long"))
-             .select(*OUTPUT_SCHEMAS["dim_time"].fieldNames()))
+    top = old_weeks.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]  # one number
+    added = D.number_weeks(fresh, top).select(*OUTPUT_SCHEMAS["dim_time"].fieldNames())
     staging = fresh_dir(spark, "dim-time-staging")
     _write_table(old_weeks.unionByName(added), staging)
     weeks = spark.read.schema(OUTPUT_SCHEMAS["dim_time"]).parquet(staging)
@@ -303,7 +299,7 @@ def recurring_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str,
      .partitionBy("region", "tournament_id").parquet(fact_path))
     _clear_emptied_partitions(spark, fact_path, ids, new_fact)
     stored = read_output(spark, wh, "fact_player_map_stats")
-    return stored.join(F.broadcast(ids), "tournament_id", "left_semi").select(*FACT_COLUMNS)
+    return stored.join(ids, "tournament_id", "left_semi").select(*FACT_COLUMNS)
 
 
 def _clear_emptied_partitions(spark: SparkSession, fact_path: str, ids: DataFrame,
@@ -313,7 +309,7 @@ def _clear_emptied_partitions(spark: SparkSession, fact_path: str, ids: DataFram
     temporary catalog table over the fact folder)."""
     stored = read_output(spark, fact_path.rsplit("/", 1)[0], "fact_player_map_stats")
     emptied = (stored.select("region", "tournament_id").distinct()
-               .join(F.broadcast(ids), "tournament_id", "left_semi")
+               .join(ids, "tournament_id", "left_semi")
                .join(new_fact.select("region", "tournament_id").distinct(),
                      ["region", "tournament_id"], "left_anti"))
     stale = emptied.collect()  # at most one row per given tournament and region
