@@ -19,8 +19,7 @@ from ..operators import dimensions as D
 from ..operators import enrich, filters
 from ..session import apply_job_settings, fresh_dir
 from ..sources.readers import Sources, read_files
-from ..sources.schemas import (FACT_COLUMNS, OUTPUT_SCHEMAS, OUTPUT_TABLES, SOURCE_SCHEMAS,
-                               WAREHOUSE_SOURCES)
+from ..sources.schemas import FACT_COLUMNS, OUTPUT_SCHEMAS, OUTPUT_TABLES, WAREHOUSE_SOURCES
 from .fact import FactBuild, FactOptions
 from .reference_sql import FACT_SELECT, with_enriched, with_fact
 
@@ -356,12 +355,6 @@ def staged_sources(spark: SparkSession, stage_dir: str) -> Sources:
     return Sources.files(spark, stage_dir, suffix="")
 
 
-__all__ = [
-    "SOURCE_SCHEMAS", "build_warehouse", "dim_gamemap", "dim_hero", "dim_player",
-    "dim_region", "dim_team", "dim_time", "dimension_audit", "enriched_stats",
-    "fact_player_map_stats", "filter_audit", "read_output", "recurring_ingest",
-    "stage_sources", "table_row_counts", "warehouse_dry_run", "write_warehouse",
-]
 
 
 _OUTPUT_COUNTS = """
