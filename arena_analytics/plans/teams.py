@@ -407,9 +407,12 @@ def elo_table(sources: Sources, k: float = 32.0, initial: float = 1500.0) -> Dat
         & (F.col("team1_id") != F.col("team2_id")) & F.col("start_date").isNotNull()
         & ((F.col("winning_team_id") == F.col("team1_id"))
            | (F.col("winning_team_id") == F.col("team2_id"))))
+    # An explicit partition count keeps regions on separate tasks (adaptive
+    # coalescing would otherwise pack a small input into one).
+    parallelism = sources["matches"].sparkSession.sparkContext.defaultParallelism
     ordered = (m.select("region", "start_date", "match_id", "team1_id", "team2_id",
                         "winning_team_id")
-               .repartition("region")
+               .repartition(parallelism, "region")
                .sortWithinPartitions("region", "start_date", "match_id"))
     return ordered.mapInPandas(_replay(k, initial), ELO_SCHEMA)
 
