@@ -27,18 +27,16 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return FactBuild.files(spark, source_dir).extended_fact
 
 
-def _formula(fact: DataFrame) -> F.Column:
-    return X.fantasy_score("eliminations", "deaths", "damage", "healing")
-
-
-def recomputed_scores(fact: DataFrame) -> DataFrame:
+def recomputed_scores(fact: DataFrame, weights=X.SCORE_WEIGHTS) -> DataFrame:
+    score = X.fantasy_score("eliminations", "deaths", "damage", "healing", weights)
     return fact.select("stat_id", "match_map_id", "fk_player",
-                       F.col("fantasy_score").alias("cached_score"), _formula(fact).alias("score"))
+                       F.col("fantasy_score").alias("cached_score"), score.alias("score"))
 
 
-def fantasy_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each fact row's score recomputed from its counters, beside the cached one."""
-    return recomputed_scores(_fact(spark, source_dir))
+def fantasy_score(spark: SparkSession, source_dir: str, weights=X.SCORE_WEIGHTS) -> DataFrame:
+    """Each fact row's score recomputed from its counters, beside the cached
+    one; ``weights`` has the keys of ``SCORE_WEIGHTS``."""
+    return recomputed_scores(_fact(spark, source_dir), weights)
 
 
 _SCORE = ("(floor(eliminations / 3.0) - deaths + floor((damage + healing) / 1000.0) * 0.5)")
@@ -50,8 +48,9 @@ SELECT stat_id, match_map_id, fk_player, fantasy_score AS cached_score,
 SCORE_STATUSES = ("missing_input", "missing_cached", "mismatch", "ok")
 
 
-def score_classes(fact: DataFrame) -> DataFrame:
-    status = X.score_status("eliminations", "deaths", "damage", "healing", "fantasy_score")
+def score_classes(fact: DataFrame, weights=X.SCORE_WEIGHTS) -> DataFrame:
+    status = X.score_status("eliminations", "deaths", "damage", "healing", "fantasy_score",
+                            weights)
     counts = fact.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))
     spark = fact.sparkSession
     every = spark.createDataFrame([(s,) for s in SCORE_STATUSES], "status string")
@@ -59,9 +58,9 @@ def score_classes(fact: DataFrame) -> DataFrame:
             .select("status", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
-def score_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_audit(spark: SparkSession, source_dir: str, weights=X.SCORE_WEIGHTS) -> DataFrame:
     """Counts of fact rows per cached-score status (all four listed)."""
-    return score_classes(_fact(spark, source_dir))
+    return score_classes(_fact(spark, source_dir), weights)
 
 
 SCORE_AUDIT_SQL = with_fact(f"""

@@ -100,3 +100,10 @@ def test_week_number_is_elapsed_time_not_calendar_days(spark):
         "want")
     got = df.select(X.week_number("t", "p").alias("w"), "want").collect()
     assert [r.w for r in got] == [r.want for r in got]
+
+
+def test_score_weights_are_parameters(spark):
+    df = spark.createDataFrame([(6, 1, 2500, 500)], "e long, d long, dmg long, h long")
+    weights = {"elims_divisor": 2, "death": -2, "heal_and_dmg_per_1000": 1.0}
+    got = df.select(X.fantasy_score("e", "d", "dmg", "h", weights).alias("s")).first().s
+    assert got == 3 - 2 + 3.0
