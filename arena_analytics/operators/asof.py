@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .sequence import join_null_safe
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -60,7 +61,9 @@ def latest_at_or_before(left: DataFrame, right: DataFrame, keys: Sequence[str],
         *lcols, F.lit(None).cast(r_typed["_r"].dataType).alias("_v"))
     if block_micros is None:
         return _scan_whole_keys(timed, keys, lcols, values, untimed)
-    timed = timed.withColumn("_blk", F.floor(F.unix_micros("_t") / block_micros).cast("long"))
+    # Read three times below (block summaries, block list, the scan): computed once.
+    timed = materialize(timed.withColumn(
+        "_blk", F.floor(F.unix_micros("_t") / block_micros).cast("long")))
     bkeys = list(keys) + ["_blk"]
 
     # Latest right row of each block, carried forward to later blocks.

@@ -26,6 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .copies import COPIES, COPY, collapse_copies, expand_copies
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -79,8 +80,9 @@ def positions(df: DataFrame, entity: Sequence[str], order: Sequence[str],
     sums = dict(sums or {})
     rows, blk = _with_blocks(df, blocks)
     w = F.col(weight) if weight else F.lit(1).cast("long")
-    rows = rows.select("*", w.alias("_w"),
-                       *[F.coalesce(c, F.lit(0)).alias(f"_v_{k}") for k, c in sums.items()])
+    # Used twice below (block summaries and the rows' own window): computed once.
+    rows = materialize(rows.select(
+        "*", w.alias("_w"), *[F.coalesce(c, F.lit(0)).alias(f"_v_{k}") for k, c in sums.items()]))
     keys = list(entity) + blk
     summary = rows.groupBy(*keys).agg(
         F.sum("_w").alias("_n"), *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
@@ -122,10 +124,10 @@ def rolling_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str],
     # row's last copy, whose position and sums ``positions`` returned.
     rows = expand_copies(pos.withColumn("_k", k))
     behind = F.col("_k") - 1 - F.col(COPY)
-    each = rows.select(
+    each = materialize(rows.select(
         *df.columns, (F.col("position") - behind).alias("position"),
         (F.col("_s") - behind * F.coalesce(v.cast("double"), F.lit(0.0))).alias("_s"),
-        (F.col("_c") - behind * v.isNotNull().cast("long")).alias("_c"))
+        (F.col("_c") - behind * v.isNotNull().cast("long")).alias("_c")))
     back = each.select(*entity, (F.col("position") + F.lit(n)).alias("position"),
                        F.col("_s").alias("_s_back"), F.col("_c").alias("_c_back"))
     j = join_null_safe(each, back, list(entity) + ["position"], "left")
@@ -148,6 +150,7 @@ def runs(df: DataFrame, entity: Sequence[str], order: Sequence[str],
     """
     grouped = collapse_copies(df)
     rows, blk = _with_blocks(grouped, blocks)
+    rows = materialize(rows)  # read by the block summaries and by the rows' window
     keys = list(entity) + blk
     within = Window.partitionBy(*keys).orderBy(*asc(order))
     block_last = (rows.withColumn("_rd", F.row_number().over(
@@ -191,6 +194,7 @@ def rank_desc(df: DataFrame, group: Sequence[str], value: str, out: str = "rank"
     is far smaller than the rows when groups are coarse (a region, a pool),
     and joined back on (group, value).
     """
+    df = materialize(df)  # read by the histogram and by the join back
     hist = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(
         F.count(F.lit(1)).alias("_cnt"))
     higher = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import safe_ratio
 from ..operators import sequence as Q
 from ..operators.dimensions import dim_gamemap
+from ..session import materialize
 from .fact import FactBuild
 from .reference_sql import with_fact
 
@@ -91,6 +92,9 @@ def week_starts(fact: DataFrame) -> DataFrame:
 
 
 def last_weeks_form(fact: DataFrame, n: int = 5) -> DataFrame:
+    # Read twice (player weeks and week starts): computed once.
+    fact = materialize(fact.where(F.col("fk_time").isNotNull()).select(
+        "fk_player", "fk_time", "match_start", "fantasy_score"))
     weekly = (fact.where(F.col("fk_time").isNotNull()).groupBy("fk_player", "fk_time")
               .agg(F.count(F.lit(1)).alias("rows"), F.sum("fantasy_score").alias("score_sum"),
                    F.count("fantasy_score").alias("scored")))
@@ -194,8 +198,10 @@ def by_opponent_strength(fact: DataFrame, strength: DataFrame,
 def split_by_opponent_strength(spark: SparkSession, source_dir: str,
                                threshold: float = 0.5) -> DataFrame:
     """Player means against strong, weak and unrated opponents."""
-    from .teams import strength_table, team_match_table
-    fact = _fact(spark, source_dir)
+    from .teams import TEAM_MATCH_INPUT, strength_table, team_match_table
+    # Read twice (team strength and the split itself): computed once.
+    fact = materialize(_fact(spark, source_dir).select(
+        *sorted(set(TEAM_MATCH_INPUT) | {"fk_player", "fk_opponent", "fantasy_score"})))
     return by_opponent_strength(fact, strength_table(team_match_table(fact)), threshold)
 
 
@@ -402,6 +408,10 @@ FROM g""")
 
 
 def season_running(fact: DataFrame) -> DataFrame:
+    # Read twice (weekly totals and week starts): computed once.
+    fact = materialize(fact.where(F.col("fk_time").isNotNull()).select(
+        "fk_player", "fk_time", "region", "tournament_id", "stage_id", "week_number",
+        "match_id", "match_start", "fantasy_score"))
     weekly = weekly_lines(fact).join(week_starts(fact), "fk_time")
     w = (Window.partitionBy("fk_player", "tournament_id")
          .orderBy(F.col("week_start").asc_nulls_first(), F.col("fk_time"))

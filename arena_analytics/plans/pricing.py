@@ -14,6 +14,7 @@ from ..functions.expressions import MICROS_PER_DAY, safe_ratio
 from ..operators import sequence as Q
 from ..operators.asof import latest_at_or_before
 from ..operators.copies import collapse_copies, expand_copies
+from ..session import materialize
 from ..sources.readers import Sources
 from .fact import FactBuild
 from .players import weekly_lines
@@ -171,6 +172,10 @@ LINEUP_SCHEMA = ("fk_time long, role string, fk_player long, price double, "
 def weekly_candidates(fact: DataFrame, prices: DataFrame) -> DataFrame:
     """(week, player) with the week's fantasy total, the price in force and
     the role the player played most that week (ties to the smaller name)."""
+    # Read twice (roles and weekly totals): computed once.
+    fact = materialize(fact.where(F.col("fk_time").isNotNull()).select(
+        "fk_player", "fk_time", "role", "region", "tournament_id", "stage_id", "week_number",
+        "match_id", "fantasy_score"))
     roles = (fact.where(F.col("fk_time").isNotNull() & F.col("role").isNotNull())
              .groupBy("fk_player", "fk_time", "role").agg(F.count(F.lit(1)).alias("_n")))
     main_role = roles.groupBy("fk_player", "fk_time").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import expressions as X
 from ..operators import dimensions as D
 from ..operators.copies import COPIES, collapse_copies, expand_copies
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize
 from ..sources.readers import Sources
 from ..sources.schemas import SOURCE_SCHEMAS
 from .fact import FactBuild
@@ -131,8 +131,10 @@ def integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         d = d.dropDuplicates([alias])
         return F.broadcast(d) if fixed else d
 
-    f = fact.select("fk_player", "fk_team", "fk_opponent", "fk_map", "fk_team_ban",
-                    "fk_opponent_ban", "fk_time", "match_map_id")
+    # Read twice (key checks and the grain check): computed once.
+    fact = materialize(fact.select("fk_player", "fk_team", "fk_opponent", "fk_map",
+                                   "fk_team_ban", "fk_opponent_ban", "fk_time", "match_map_id"))
+    f = fact
     lookups = [("fk_player", "dim_player", False), ("fk_team", "dim_team", False),
                ("fk_opponent", "dim_team", False), ("fk_map", "dim_gamemap", True),
                ("fk_team_ban", "dim_hero", True), ("fk_opponent_ban", "dim_hero", True)]

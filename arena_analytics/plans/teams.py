@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import safe_ratio
 from ..operators import sequence as Q
+from ..session import materialize
 from ..sources.readers import Sources
 from .fact import FactBuild
 from .reference_sql import with_fact
@@ -19,6 +20,9 @@ from .scope import ban_slots, scoped_matches, scoped_maps
 
 MEASURES = ("fantasy_score", "eliminations", "assists", "deaths", "damage", "healing",
             "mitigated")
+# Fact columns the team-match aggregate reads.
+TEAM_MATCH_INPUT = ("match_id", "fk_team", "fk_opponent", "region", "tournament_id",
+                    "match_map_id", "fk_time", "map_win", "match_win", *MEASURES)
 TEAM_MATCH_COLUMNS = ("match_id", "fk_team", "fk_opponent", "fk_time", "region",
                       "tournament_id", "maps_played", "maps_won", "maps_lost", "match_win",
                       *MEASURES)
@@ -108,7 +112,7 @@ def schedule_strength(team_matches: DataFrame, strength: DataFrame) -> DataFrame
 
 def strength_of_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean opponent win rate per region and team, one term per match."""
-    tms = team_match_table(_fact(spark, source_dir))
+    tms = materialize(team_match_table(_fact(spark, source_dir)))  # read twice
     return schedule_strength(tms, strength_table(tms))
 
 
@@ -323,7 +327,7 @@ def upsets(team_matches: DataFrame, strength: DataFrame, margin: float = 0.2) ->
 
 def upset_report(spark: SparkSession, source_dir: str, margin: float = 0.2) -> DataFrame:
     """Matches won by the team with the clearly lower season win rate."""
-    tms = team_match_table(_fact(spark, source_dir))
+    tms = materialize(team_match_table(_fact(spark, source_dir)))  # read twice
     return upsets(tms, strength_table(tms), margin)
 
 
@@ -337,6 +341,8 @@ WHERE t.match_win AND w.win_rate IS NOT NULL AND l.win_rate IS NOT NULL
 
 
 def recent_team_form(fact: DataFrame, n: int = 5) -> DataFrame:
+    # Read twice (match starts and the team-match aggregate): computed once.
+    fact = materialize(fact.select(*TEAM_MATCH_INPUT, "match_start"))
     starts = fact.groupBy("match_id").agg(F.min("match_start").alias("first_start"))
     tms = team_match_table(fact).join(starts, "match_id")
     last = Q.top_n(tms, ["fk_team"], Q.desc(["first_start", "match_id"]), n)

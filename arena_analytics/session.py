@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (week numbers are elapsed
 # time), ANSI casts (bad values fail instead of turning NULL) and adaptive
@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     # Streaming aggregation state in RocksDB (off-heap, spills to disk).
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Delete checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -81,3 +83,15 @@ def working_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the working folder for one run of a job."""
     return f"{working_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    A plan that uses one intermediate result in several branches (a self-join,
+    offsets joined back to rows) would otherwise recompute it per branch.  The
+    result is written as a reliable checkpoint in the shared working folder,
+    so a lost executor re-reads it instead of recomputing the whole lineage.
+    """
+    working_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
