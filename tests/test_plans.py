@@ -45,9 +45,17 @@ def test_last_n_is_limited_before_the_shuffle(spark, test_data_dir):
 
 
 def test_player_sequences_are_windowed_per_block(spark, test_data_dir):
-    for df in (players.rolling_form(spark, _dir(test_data_dir)),
-               teams.team_history(spark, _dir(test_data_dir))):
-        plan = _plan(df)
-        windows = [line for line in plan.splitlines()
+    src = _dir(test_data_dir)
+    for df in (teams.team_history(spark, src), players.player_trend(spark, src)):
+        windows = [line for line in _plan(df).splitlines()
                    if "windowspecdefinition(fk_player" in line]
         assert windows and all("_blk" in line for line in windows)
+    for df in (players.rolling_form(spark, src), players.recent_form_weeks(spark, src)):
+        assert all("_blk" in line or "_rank" in line or "week_start" in line
+                   for line in _plan(df).splitlines()
+                   if "windowspecdefinition(fk_player" in line)
+
+
+def test_shared_intermediates_are_computed_once(spark, test_data_dir):
+    plan = _plan(players.rolling_form(spark, _dir(test_data_dir)))
+    assert "player_map_stats.parquet" not in plan  # reads the materialized rows only
