@@ -563,3 +563,46 @@ SELECT f.fk_player, CASE WHEN s.win_rate IS NULL THEN 'unrated' WHEN s.win_rate
        count(*) AS maps, avg(f.fantasy_score) AS mean_score
 FROM fact_ext f LEFT JOIN strength s ON s.region = f.region AND s.fk_team = f.fk_opponent
 GROUP BY 1, 2""")
+
+
+# --------------------------------------------------------------------------
+# Opponent-adjusted scores
+
+def adjusted_scores(fact: DataFrame) -> DataFrame:
+    """Each player's mean score per map against each opponent's defence.
+
+    An opponent's ``conceded`` is the mean score of all rows played against it
+    in the region; the region mean is over all scored rows of the region.  A
+    row's adjusted score is its score minus (conceded - region mean), so a
+    point against a stingy opponent counts for more.  One row per player:
+    maps (scored rows against a known opponent), mean_score, mean_adjusted.
+    """
+    # Read three times (opponent means, region means, the rows): computed once.
+    rows = materialize(fact.where(F.col("fantasy_score").isNotNull()
+                                  & F.col("fk_opponent").isNotNull())
+                       .select("fk_player", "region", "fk_opponent", "fantasy_score"))
+    conceded = rows.groupBy("region", "fk_opponent").agg(
+        F.avg("fantasy_score").alias("conceded"))
+    league = rows.groupBy("region").agg(F.avg("fantasy_score").alias("region_mean"))
+    adjusted = (rows.join(conceded, ["region", "fk_opponent"]).join(league, "region")
+                .withColumn("adjusted", F.col("fantasy_score")
+                            - (F.col("conceded") - F.col("region_mean"))))
+    return adjusted.groupBy("fk_player").agg(
+        F.count(F.lit(1)).alias("maps"), F.avg("fantasy_score").alias("mean_score"),
+        F.avg("adjusted").alias("mean_adjusted"))
+
+
+def opponent_adjusted_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's mean score corrected for the defensive strength of the
+    opponents faced, within each region."""
+    return adjusted_scores(_fact(spark, source_dir))
+
+
+OPPONENT_ADJUSTED_SCORES_SQL = with_fact("""
+, r AS (SELECT fk_player, region, fk_opponent, fantasy_score FROM fact_ext
+        WHERE fantasy_score IS NOT NULL AND fk_opponent IS NOT NULL),
+c AS (SELECT region, fk_opponent, avg(fantasy_score) AS conceded FROM r GROUP BY 1, 2),
+l AS (SELECT region, avg(fantasy_score) AS region_mean FROM r GROUP BY 1)
+SELECT fk_player, count(*) AS maps, avg(fantasy_score) AS mean_score,
+       avg(fantasy_score - (conceded - region_mean)) AS mean_adjusted
+FROM r JOIN c USING (region, fk_opponent) JOIN l USING (region) GROUP BY fk_player""")
