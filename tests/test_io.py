@@ -181,3 +181,20 @@ def test_streamed_weekly_totals_survive_a_restart(spark, test_data_dir):
     again = ingest.stream_player_week_scores(spark, inbox, out, max_files_per_trigger=1)
     batch = ingest.player_week_totals(ingest.kept_stat_rows(stats, Sources.files(spark, src)))
     assert _rows(first) == _rows(batch.select(*first.columns)) == _rows(again)
+
+
+def test_streamed_standings_equal_the_batch_result_after_restart(spark, test_data_dir):
+    src = os.path.join(test_data_dir, "sf0.001")
+    inbox = _scratch()
+    maps = Sources.files(spark, src)["match_map"]
+    _arrive(maps.where(F.col("id") % 2 == 0), f"{inbox}/match_map.parquet", "even")
+    for name in SOURCE_SCHEMAS:
+        if name != "match_map":
+            spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{inbox}/{name}.parquet")
+    out = _scratch()
+    first = _rows(ingest.stream_team_standings(spark, inbox, out))
+    _arrive(maps.where(F.col("id") % 2 == 1), f"{inbox}/match_map.parquet", "odd")
+    final = ingest.stream_team_standings(spark, inbox, out)   # restart: only new maps
+    batch = ingest.standings(maps, Sources.files(spark, src))
+    assert first != _rows(final)
+    assert _rows(final) == _rows(batch.select(*final.columns))
