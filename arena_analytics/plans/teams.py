@@ -4,14 +4,12 @@ upsets, recent form and Elo ratings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import safe_ratio
 from ..operators import sequence as Q
+from ..operators.solvers import elo_pass
 from ..session import materialize
 from ..sources.readers import Sources
 from .fact import FactBuild
@@ -377,28 +375,6 @@ FROM r WHERE rn <= 5 GROUP BY fk_team""")
 ELO_SCHEMA = "region string, team_id long, rating double, matches long"
 
 
-def _replay(k: float, initial: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ratings: dict[tuple, float] = {}
-        played: dict[tuple, int] = {}
-        for pdf in batches:
-            for region, a, b, w in zip(pdf["region"], pdf["team1_id"], pdf["team2_id"],
-                                       pdf["winning_team_id"]):
-                ka, kb = (region, int(a)), (region, int(b))
-                ra, rb = ratings.get(ka, initial), ratings.get(kb, initial)
-                ea = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
-                delta = k * (1.0 - ea) if w == a else -k * ea
-                ratings[ka], ratings[kb] = ra + delta, rb - delta
-                played[ka] = played.get(ka, 0) + 1
-                played[kb] = played.get(kb, 0) + 1
-        if ratings:
-            keys = list(ratings)
-            yield pd.DataFrame({"region": [r for r, _ in keys], "team_id": [t for _, t in keys],
-                                "rating": [ratings[x] for x in keys],
-                                "matches": [played[x] for x in keys]})
-    return run
-
-
 def elo_table(sources: Sources, k: float = 32.0, initial: float = 1500.0) -> DataFrame:
     """Replay decided in-scope matches in (start_date, id) order per region.
 
@@ -420,7 +396,7 @@ def elo_table(sources: Sources, k: float = 32.0, initial: float = 1500.0) -> Dat
                         "winning_team_id")
                .repartition(parallelism, "region")
                .sortWithinPartitions("region", "start_date", "match_id"))
-    return ordered.mapInPandas(_replay(k, initial), ELO_SCHEMA)
+    return ordered.mapInPandas(elo_pass(k, initial), ELO_SCHEMA)
 
 
 def team_elo_ratings(spark: SparkSession, source_dir: str, k: float = 32.0) -> DataFrame:
