@@ -17,6 +17,7 @@ from ..session import fresh_dir
 from ..sources.readers import Sources, read_files
 from .fact import FactBuild, FactOptions
 from .reference_sql import FACT_SELECT, with_enriched, with_fact
+from .warehouse import dimensions, read_output, rebalanced_fact, write_table
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -301,10 +302,9 @@ JOIN_TIME_KEY_SQL = with_fact("SELECT stat_id, stage_id, week_number, fk_time FR
 def write_dimension(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                     name: str = "dim_player") -> DataFrame:
     """Write one dimension as an unpartitioned table; return it read back."""
-    from .warehouse import _write_table, dimensions, read_output
     out = (output_dir or fresh_dir(spark, "dimension")).rstrip("/")
     build = FactBuild.files(spark, source_dir)
-    _write_table(dimensions(build.sources, build)[name], f"{out}/{name}")
+    write_table(dimensions(build.sources, build)[name], f"{out}/{name}")
     return read_output(spark, out, name)
 
 
@@ -314,9 +314,8 @@ WRITE_DIMENSION_SQL = "SELECT id, alias AS player_name FROM person WHERE job = '
 def write_fact(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the fact partitioned by region, then tournament_id; return it
     read back with its declared schema."""
-    from .warehouse import _rebalanced_fact, _write_table, read_output
     out = (output_dir or fresh_dir(spark, "fact")).rstrip("/")
-    _write_table(_rebalanced_fact(FactBuild.files(spark, source_dir).fact),
+    write_table(rebalanced_fact(FactBuild.files(spark, source_dir).fact),
                  f"{out}/fact_player_map_stats", ("region", "tournament_id"))
     return read_output(spark, out, "fact_player_map_stats")
 

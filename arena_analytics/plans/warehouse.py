@@ -178,7 +178,8 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Full build, dry run, incremental refresh, staging
 
-def _write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the table at ``path`` whole (static overwrite)."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -193,7 +194,8 @@ def read_output(spark: SparkSession, warehouse_dir: str, table: str) -> DataFram
     return df.select(*schema.fieldNames())
 
 
-def _rebalanced_fact(fact: DataFrame) -> DataFrame:
+def rebalanced_fact(fact: DataFrame) -> DataFrame:
+    """The fact ready for a write partitioned by region, then tournament_id."""
     # Rebalance on the partition columns: each task writes few partition
     # folders, and adaptive execution splits a partition that holds a large
     # tournament instead of sending it to one task.
@@ -214,10 +216,10 @@ def write_warehouse(sources: Sources, output_dir: str,
     out = output_dir.rstrip("/")
     paths = {}
     for name, df in dimensions(sources, build).items():
-        _write_table(df, f"{out}/{name}")
+        write_table(df, f"{out}/{name}")
         paths[name] = f"{out}/{name}"
     build.use_dim_time(read_output(spark, out, "dim_time"))
-    _write_table(_rebalanced_fact(build.fact), f"{out}/fact_player_map_stats",
+    write_table(rebalanced_fact(build.fact), f"{out}/fact_player_map_stats",
                  ("region", "tournament_id"))
     paths["fact_player_map_stats"] = f"{out}/fact_player_map_stats"
     return paths
@@ -286,14 +288,14 @@ def recurring_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str,
     top = old_weeks.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]  # one number
     added = D.number_weeks(fresh, top).select(*OUTPUT_SCHEMAS["dim_time"].fieldNames())
     staging = fresh_dir(spark, "dim-time-staging")
-    _write_table(old_weeks.unionByName(added), staging)
+    write_table(old_weeks.unionByName(added), staging)
     weeks = spark.read.schema(OUTPUT_SCHEMAS["dim_time"]).parquet(staging)
-    _write_table(weeks, f"{wh}/dim_time")
+    write_table(weeks, f"{wh}/dim_time")
     weeks = read_output(spark, wh, "dim_time")
 
     new_fact = FactBuild.restricted(build, rows, weeks).fact
     fact_path = f"{wh}/fact_player_map_stats"
-    (_rebalanced_fact(new_fact).write.mode("overwrite")
+    (rebalanced_fact(new_fact).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("region", "tournament_id").parquet(fact_path))
     _clear_emptied_partitions(spark, fact_path, ids, new_fact)
@@ -344,7 +346,7 @@ def stage_sources(spark: SparkSession, source_dir: str, stage_dir: str | None =
     out = (stage_dir or fresh_dir(spark, "staged-sources")).rstrip("/")
     src = sources or Sources.files(spark, source_dir)
     for name in WAREHOUSE_SOURCES:
-        _write_table(src[name], f"{out}/{name}")
+        write_table(src[name], f"{out}/{name}")
     staged = staged_sources(spark, out)
     return reduce(DataFrame.unionByName,
                   [_count_rows(staged[name], table_name=name) for name in WAREHOUSE_SOURCES])
