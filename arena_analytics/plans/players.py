@@ -606,3 +606,32 @@ l AS (SELECT region, avg(fantasy_score) AS region_mean FROM r GROUP BY 1)
 SELECT fk_player, count(*) AS maps, avg(fantasy_score) AS mean_score,
        avg(fantasy_score - (conceded - region_mean)) AS mean_adjusted
 FROM r JOIN c USING (region, fk_opponent) JOIN l USING (region) GROUP BY fk_player""")
+
+
+# --------------------------------------------------------------------------
+# One entry point per analysis, with the unit or level as a parameter
+
+def recent_form(spark: SparkSession, source_dir: str, unit: str = "maps",
+                n: int = 5) -> DataFrame:
+    """Mean score per map over each player's last n maps, matches or weeks."""
+    jobs = {"maps": recent_form_maps, "matches": recent_form_matches,
+            "weeks": recent_form_weeks}
+    if unit not in jobs:
+        raise ValueError(f"unit must be one of {sorted(jobs)}")
+    return jobs[unit](spark, source_dir, n)
+
+
+def split_by_result(spark: SparkSession, source_dir: str, level: str = "map") -> DataFrame:
+    """Player means in wins, losses and undecided games, by map or by match result."""
+    if level not in ("map", "match"):
+        raise ValueError("level must be 'map' or 'match'")
+    job = split_by_map_result if level == "map" else split_by_match_result
+    return job(spark, source_dir)
+
+
+def split_by_map(spark: SparkSession, source_dir: str, level: str = "map") -> DataFrame:
+    """Player means per game map or per game mode."""
+    if level not in ("map", "mode"):
+        raise ValueError("level must be 'map' or 'mode'")
+    job = split_by_game_map if level == "map" else split_by_map_mode
+    return job(spark, source_dir)

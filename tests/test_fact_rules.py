@@ -107,3 +107,18 @@ def test_score_weights_are_parameters(spark):
     weights = {"elims_divisor": 2, "death": -2, "heal_and_dmg_per_1000": 1.0}
     got = df.select(X.fantasy_score("e", "d", "dmg", "h", weights).alias("s")).first().s
     assert got == 3 - 2 + 3.0
+
+
+def test_parameterised_entry_points_choose_their_job(spark, test_data_dir):
+    import os
+
+    import pytest
+
+    from arena_analytics.plans import players
+    src = os.path.join(test_data_dir, "sf0.001")
+    assert players.recent_form(spark, src, "weeks", 3).columns == [
+        "fk_player", "weeks", "maps", "mean_score"]
+    assert "matches" in players.split_by_result(spark, src, "match").columns
+    assert "map_type" in players.split_by_map(spark, src, "mode").columns
+    with pytest.raises(ValueError):
+        players.recent_form(spark, src, "days")
