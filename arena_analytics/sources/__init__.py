@@ -1,0 +1 @@
+"""Declared schemas and readers of the source tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: fact append and running aggregates."""
