@@ -78,3 +78,12 @@ def test_lineup_is_the_best_affordable_one(spark):
         assert abs(mine[0].lineup_score - best) < 1e-9
         assert sum(r.price for r in mine) <= 30.0
         assert sorted(r.role for r in mine) == ["DAMAGE", "DAMAGE", "SUPPORT", "SUPPORT", "TANK"]
+
+
+def test_lineup_with_no_affordable_team_returns_no_rows(spark):
+    rows = [(1, role, p, 10.0, 5.0) for p, role in enumerate(
+        ["TANK", "DAMAGE", "DAMAGE", "SUPPORT", "SUPPORT", "DAMAGE"])]
+    df = spark.createDataFrame(rows, "fk_time long, role string, fk_player long, price double, "
+                                     "fantasy_score double")
+    assert best_lineups(df, budget=40.0).count() == 0
+    assert best_lineups(df, budget=50.0).count() == 5
