@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from arena_analytics.llm.tables import read_table
@@ -172,6 +174,17 @@ class Benchmark:
             yield t, i, distance
 
 
+def _blocks(benchmark: DataFrame, min_words: int, block_bytes: int,
+            ) -> Iterator[list[tuple[int, str]]]:
+    """The items in blocks of about ``block_bytes``, by a hash of each."""
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = total // block_bytes + 1
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield [(r.item_id, r.text) for r in part.collect() if len(r.text.split()) >= min_words]
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
                min_words: int = 8, block_bytes: int = 4 << 20) -> DataFrame:
     """Every document that contains a benchmark item, with the item.
@@ -183,10 +196,6 @@ def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
     The items are sent to the tasks in blocks of about ``block_bytes``, with a
     scan of the documents for each, so a benchmark of any size will do.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
     kept = [c for c in docs.columns if c not in ("text", "item_id", "distance", "item_length")]
     result = StructType([*docs.select(*kept).schema, *StructType.fromDDL(RESULT)])
     arrow = to_arrow_schema(result)
@@ -206,13 +215,30 @@ def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
                     schema=arrow)
         return search
 
-    found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = [(r.item_id, r.text) for r in part.collect() if len(r.text.split()) >= min_words]
-        part = docs.select(*kept, "text").mapInArrow(searcher(rows), result)
-        found = part if found is None else found.unionByName(part)
-    return found
+    parts = [docs.select(*kept, "text").mapInArrow(searcher(rows), result)
+             for rows in _blocks(benchmark, min_words, block_bytes)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
+                  min_words: int = 8, block_bytes: int = 4 << 20) -> DataFrame:
+    """``docs`` without the rows that contain a benchmark item."""
+
+    def sieve(rows):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = character_classes()
+            known = Benchmark(rows, most_edits)
+            for batch in slices(batches):
+                clean = np.ones(batch.num_rows, bool)
+                for text, _, _ in known.search(normalise(batch.column("text"), table)):
+                    clean[text] = False
+                yield batch.filter(pa.array(clean))
+        return keep
+
+    for rows in _blocks(benchmark, min_words, block_bytes):
+        if rows:
+            docs = docs.mapInArrow(sieve(rows), docs.schema)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

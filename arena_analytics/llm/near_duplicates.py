@@ -224,6 +224,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "doc_id", "class_id", F.hex("class_key").alias("class_key"), F.hex("node").alias("node"))
 
 
+def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each near-duplicate class: that with the least
+    document id, and of several such texts the one with the least hash."""
+    classes = near_duplicates(docs, threshold)
+    key = F.coalesce("doc_id", F.lit(-1 << 63))
+    chosen = classes.groupBy("class_key").agg(F.min(F.struct(
+        key.alias("id"), "node")).alias("first")).select("first.id", "first.node")
+    row = docs.select(F.struct("*").alias("row"), key.alias("id"), F.upper(
+        F.md5(F.coalesce("text", F.lit("")))).alias("node"))
+    return row.join(chosen, ["id", "node"]).dropDuplicates(["id", "node"]).select("row.*")
+
+
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates(read_table(spark, source_dir, "documents"))
