@@ -55,7 +55,10 @@ def anchor_runs(texts: Flat) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     while size < 8:  # strings of 2, 4 and 8 bytes from their halves
         key = key[:-size] * np.uint64(0xD6E8FEB86659FD93) + (key[size:] ^ (key[size:] >> np.uint64(32)))
         size *= 2
-    key = mix(key[:-16] + key[8:-8] * GOLDEN + mix(key[16:]))
+    whole = np.zeros(len(data) - ANCHOR + 1, np.uint64)
+    for part in range(0, ANCHOR, 8):
+        whole = mix(whole + key[part:part + len(whole)]) if part else key[:len(whole)]
+    key = whole
     least, at = key, np.arange(len(key), dtype=np.int32)
     size = 1
 
@@ -223,10 +226,14 @@ def _keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, place, owner, start = (table.column(c).to_numpy()
                                        for c in ("anchor", "place", "id", "start"))
         found = first_windows(anchor, place, table.column("around").to_pylist(), owner, start)
-        row, o = np.nonzero(found)
-        kept = start[row] + place[row] - o
-        ids, starts = _group_rows(owner[row], kept)
-        return pa.RecordBatch.from_arrays([pa.array(ids), starts], ["id", "starts"])
+        # Runs of neighbouring windows, as first start and the one after the last.
+        edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        row, low = np.nonzero(edge == 1)
+        _, high = np.nonzero(edge == -1)
+        anchor_at = start[row] + place[row]
+        ids, kept = _group_rows(owner[row], np.stack([anchor_at - high + 1, anchor_at - low + 1],
+                                                     axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(ids), kept], ["id", "kept"])
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -253,9 +260,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.add.at(gone, first, 1)
         np.add.at(gone, last + 1, -1)
         window = np.cumsum(gone)[:-1] > 0
-        starts, owner = _listed(batch.column("starts"))
-        at = starts + texts.offsets[owner]
-        window[at[at < texts.offsets[owner + 1]]] = False
+        stay, owner = _listed(batch.column("kept"))
+        stay, owner = stay.reshape(-1, 2), owner[::2]
+        # Rows that share a document id also share these runs; texts may differ in length.
+        runs = np.minimum(stay + texts.offsets[owner][:, None], texts.offsets[owner + 1][:, None])
+        first_only = np.zeros(len(texts.data) + 1, np.int32)
+        np.add.at(first_only, runs[:, 0], 1)
+        np.add.at(first_only, runs[:, 1], -1)
+        window &= np.cumsum(first_only)[:-1] == 0
         cover = np.zeros(len(texts.data) + WINDOW + 1, np.int32)
         begins = np.flatnonzero(window)
         cover[begins] += 1
@@ -269,7 +281,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out["n_spans"].append(int(mask[:1].sum() + (mask[1:] & ~mask[:-1]).sum()))
             out["kept"].append(texts.data[a:b][~mask].tobytes())
         yield pa.RecordBatch.from_arrays(
-            [*batch.drop_columns(["text", "id", "anchors", "starts"]).columns,
+            [*batch.drop_columns(["text", "anchors", "kept"]).columns,
              pa.array(out["n_bytes"], pa.int64()), pa.array(out["n_removed"], pa.int64()),
              pa.array(out["n_spans"], pa.int64()), pa.array(out["kept"], pa.binary())],
             ["row", "n_bytes", "n_removed", "n_spans", "kept"])
@@ -286,29 +298,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     new = ("n_bytes", "n_removed", "n_spans", "kept")
     own = [c for c in docs.columns if c != "text" and c not in new]
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
+    texts = docs.select(F.struct(*own).alias("row"),
+                        F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = texts.mapInArrow(_deal_anchors(size // BUCKET_BYTES + 16),
-                             "bucket long, kind string, rows binary")
+    dealt = texts.select("id", "text").mapInArrow(
+        _deal_anchors(size // BUCKET_BYTES + 16), "bucket long, kind string, rows binary")
     anchors = materialize(
         dealt.groupBy("bucket").applyInArrow(_repeated, "id long, anchors binary")
         .groupBy("id").agg(F.collect_list("anchors").alias("anchors")))
-    around = texts.join(anchors, "id").mapInArrow(
+    # Both uses of this join take the same columns, so the texts are shuffled once.
+    marked = texts.join(anchors, "id", "left").select(
+        "row", "id", "text", F.coalesce("anchors", F.array().cast("array<binary>"))
+        .alias("anchors"))
+    around = marked.mapInArrow(
         _surroundings, "anchor long, place long, around binary, id long, start long")
-    # Equal surroundings meet here, at most one from each task and slice.
-    distinct = around.groupBy("anchor", "place", "around").agg(
+    # Equal surroundings meet here, at most one from each slice.
+    distinct = around.repartition("anchor").groupBy("anchor", "place", "around").agg(
         F.min(F.struct("id", "start")).alias("at")).select(
-        "anchor", "place", "around", "at.id", "at.start")
-    firsts = materialize(
-        distinct.repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_keep_first, "id long, starts binary")
-        .groupBy("id").agg(F.collect_list("starts").alias("starts")))
-    marked = anchors.join(firsts, "id", "left")
-    none = F.array().cast("array<binary>")
-    row = F.struct(*own).alias("row")
-    joined = docs.select(row, F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text").join(
-        marked, "id", "left").select("row", "id", "text", F.coalesce("anchors", none)
-                                     .alias("anchors"), F.coalesce("starts", none).alias("starts"))
+        "anchor", "place", "around", "at.id", "at.start").sortWithinPartitions("anchor")
+    firsts = distinct.mapInArrow(_keep_first, "id long, kept binary").groupBy("id").agg(
+        F.collect_list("kept").alias("kept"))
+    joined = marked.join(firsts, "id", "left").select(
+        "row", "text", "anchors", F.coalesce("kept", F.array().cast("array<binary>"))
+        .alias("kept"))
     kind = joined.schema["row"].dataType.simpleString()
     return joined.mapInArrow(
         _cut, f"row {kind}, n_bytes long, n_removed long, n_spans long, kept binary").select(
