@@ -4,10 +4,9 @@ back.
 Exact repeats of a stat row carry no order among themselves, yet a group of
 copies can be large.  Operators that sort or number rows work on the
 collapsed rows (a group-by with map-side partial aggregation, so each task
-ships one row per distinct row) and expand the copies afterwards.  Expansion
-is done in chunks of at most ``chunk`` copies; rows with more copies are
-first split into chunks that are spread across tasks, so no single task
-generates a large group.
+ships one row per distinct row) and expand the copies afterwards.  Each row is
+first split into chunks of at most ``chunk`` copies, and the chunks are spread
+across tasks, so no single task generates a large group.
 """
 
 from __future__ import annotations
@@ -28,13 +27,10 @@ def expand_copies(df: DataFrame, copies: str = COPIES, index: str = COPY,
                   chunk: int = 100_000) -> DataFrame:
     """Each row ``copies`` times, numbered 0.. in ``index``; drops ``copies``."""
     n = F.col(copies)
-    light = df.where(n <= chunk).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), (n - 1).cast("long"))).alias(index))
-    heavy = (df.where(n > chunk)
-             .select("*", F.explode(F.sequence(F.lit(0).cast("long"),
-                                               ((n - 1) / chunk).cast("long"))).alias("_chunk"))
-             .repartition("_chunk", *[c for c in df.columns if c != copies]))
+    columns = [c for c in df.columns if c != copies]
+    chunks = df.select("*", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("_chunk")).repartition(
+        "_chunk", *columns)
     first = F.col("_chunk") * chunk
-    last = F.least(first + chunk, n) - 1
-    heavy = heavy.select(*df.columns, F.explode(F.sequence(first, last)).alias(index))
-    return light.unionByName(heavy).drop(copies)
+    return chunks.select(*columns, F.explode(
+        F.sequence(first, F.least(first + chunk, n) - 1)).alias(index))

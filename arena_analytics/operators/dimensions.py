@@ -74,13 +74,17 @@ def number_weeks(weeks: DataFrame, start: int = 0) -> DataFrame:
 
 def dim_time(filtered: DataFrame, region_ids: Mapping[str, int] = X.REGION_IDS) -> DataFrame:
     """Week dimension: ids 1..n without gaps by phase id, then week."""
-    return number_weeks(phase_weeks(filtered, region_ids)).select(
+    return numbered_dim_time(phase_weeks(filtered, region_ids))
+
+
+def numbered_dim_time(weeks: DataFrame) -> DataFrame:
+    """Week dimension of distinct (phase, week) pairs."""
+    return number_weeks(weeks).select(
         "id", "week_number", "stage_id", "stage_name", "stage_type", "tournament_id",
         "fk_region")
 
 
-def attach_time_key(filtered: DataFrame, dim_time_df: DataFrame) -> DataFrame:
+def attach_time_key(kept: DataFrame, dim_time_df: DataFrame) -> DataFrame:
     """Add fk_time by (phase, week); rows without a week get NULL."""
-    keys = dim_time_df.select(F.col("id").alias("fk_time"),
-                              F.col("stage_id").alias("tournament_phase_id"), "week_number")
-    return filtered.join(keys, ["tournament_phase_id", "week_number"], "left")
+    keys = dim_time_df.select(F.col("id").alias("fk_time"), "stage_id", "week_number")
+    return kept.join(keys, ["stage_id", "week_number"], "left")

@@ -7,7 +7,9 @@ read, and the region and phase tests reach the parent tables' scans.
 
 The *extended fact* is the fact plus ``stat_id``, ``match_map_id``,
 ``match_start``, ``stage_id`` and ``week_number``: the fact alone cannot order
-a player's maps, which the form and history jobs need.
+a player's maps, which the form and history jobs need.  Its *kept rows* are the
+same without ``fk_time``.  The week id costs a pass that finds all weeks and a
+join on (phase, week), so jobs that do not use it start from the kept rows.
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ class FactBuild:
 
     def use_dim_time(self, weeks: DataFrame) -> None:
         """Take fk_time from a stored week dimension instead of deriving it."""
-        for key in ("dim_time", "extended_fact", "fact"):
+        for key in ("weeks", "dim_time", "extended_fact", "fact"):
             self._cache.pop(key, None)
         self._cache["dim_time"] = weeks
 
@@ -88,8 +90,8 @@ class FactBuild:
             self.enriched, self.options.steps()))
 
     @property
-    def dim_time(self) -> DataFrame:
-        """Week dimension of the filtered rows.
+    def weeks(self) -> DataFrame:
+        """The (phase, week) pairs of the filtered rows, not yet numbered.
 
         The set of (phase, week) pairs depends only on each kept stat row's
         map and own date, so the stat table is first reduced to its distinct
@@ -108,16 +110,21 @@ class FactBuild:
                 "person_id": F.lit(0).cast("long"),
                 "week_number": X.week_number(start, "phase_start_date")})
             kept = filters.apply_filters(rows, self.options.steps())
-            return D.dim_time(kept, self.options.region_ids)
-        return self._memo("dim_time", make)
+            return D.phase_weeks(kept, self.options.region_ids)
+        return self._memo("weeks", make)
 
     @property
-    def extended_fact(self) -> DataFrame:
+    def dim_time(self) -> DataFrame:
+        """Week dimension of the filtered rows."""
+        return self._memo("dim_time", lambda: D.numbered_dim_time(self.weeks))
+
+    @property
+    def kept_rows(self) -> DataFrame:
+        """The extended fact without its week id."""
         def make():
-            keyed = D.attach_time_key(self.filtered, self.dim_time)
-            return keyed.select(
+            return self.filtered.select(
                 F.col("person_id").alias("fk_player"), F.col("team_id").alias("fk_team"),
-                "fk_opponent", F.col("map_id").alias("fk_map"), "fk_time", "fk_region",
+                "fk_opponent", F.col("map_id").alias("fk_map"), "fk_region",
                 "fk_team_ban", "fk_opponent_ban", "role", "match_id",
                 F.col("cached_fantasy_score").cast("double").alias("fantasy_score"),
                 F.col("eliminations").cast("long"), F.col("assists").cast("long"),
@@ -128,7 +135,12 @@ class FactBuild:
                 "map_win", "match_win", "region", "tournament_id",
                 F.col("id").alias("stat_id"), "match_map_id", "match_start",
                 F.col("tournament_phase_id").alias("stage_id"), "week_number")
-        return self._memo("extended_fact", make)
+        return self._memo("kept_rows", make)
+
+    @property
+    def extended_fact(self) -> DataFrame:
+        return self._memo("extended_fact", lambda: D.attach_time_key(
+            self.kept_rows, self.dim_time).select(*EXTENDED_COLUMNS))
 
     @property
     def fact(self) -> DataFrame:

@@ -24,6 +24,10 @@ MAP_ORDER = ["match_start", "match_id", "match_map_id", "stat_id"]
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FactBuild.files(spark, source_dir).kept_rows
+
+
+def _weekly_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return FactBuild.files(spark, source_dir).extended_fact
 
 
@@ -107,7 +111,7 @@ def last_weeks_form(fact: DataFrame, n: int = 5) -> DataFrame:
 
 def recent_form_weeks(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """Mean score per map over each player's last n warehouse weeks."""
-    return last_weeks_form(_fact(spark, source_dir), n)
+    return last_weeks_form(_weekly_fact(spark, source_dir), n)
 
 
 RECENT_FORM_WEEKS_SQL = with_fact("""
@@ -188,21 +192,27 @@ def by_opponent_strength(fact: DataFrame, strength: DataFrame,
                          threshold: float = 0.5) -> DataFrame:
     rates = strength.select("region", F.col("fk_team").alias("fk_opponent"),
                             F.col("win_rate").alias("_rate"))
-    rated = Q.join_null_safe(fact, rates, ["region", "fk_opponent"], "left")
+    # Grouped before the join, so one row per player and opponent meets the rates.
+    against = fact.groupBy("fk_player", "region", "fk_opponent").agg(
+        F.count(F.lit(1)).alias("maps"), F.sum("fantasy_score").alias("_sum"),
+        F.count("fantasy_score").alias("_scored"))
+    rated = Q.join_null_safe(against, rates, ["region", "fk_opponent"], "left")
     bucket = (F.when(F.col("_rate").isNull(), "unrated")
               .when(F.col("_rate") >= threshold, "strong").otherwise("weak"))
     return (rated.withColumn("bucket", bucket).groupBy("fk_player", "bucket")
-            .agg(F.count(F.lit(1)).alias("maps"), _mean_score().alias("mean_score")))
+            .agg(F.sum("maps").alias("maps"),
+                 safe_ratio(F.sum("_sum"), F.sum("_scored")).alias("mean_score")))
 
 
 def split_by_opponent_strength(spark: SparkSession, source_dir: str,
                                threshold: float = 0.5) -> DataFrame:
     """Player means against strong, weak and unrated opponents."""
-    from .teams import TEAM_MATCH_INPUT, strength_table, team_match_table
+    from .teams import TEAM_MATCH_INPUT, strength_table, team_matches_without_week
     # Read twice (team strength and the split itself): computed once.
     fact = materialize(_fact(spark, source_dir).select(
         *sorted(set(TEAM_MATCH_INPUT) | {"fk_player", "fk_opponent", "fantasy_score"})))
-    return by_opponent_strength(fact, strength_table(team_match_table(fact)), threshold)
+    return by_opponent_strength(fact, strength_table(team_matches_without_week(fact)),
+                                threshold)
 
 
 def by_result(fact: DataFrame, flag: str, with_matches: bool) -> DataFrame:
@@ -253,7 +263,7 @@ def by_game_map(fact: DataFrame, maps: DataFrame) -> DataFrame:
 def split_by_game_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's mean score on each game map."""
     build = FactBuild.files(spark, source_dir)
-    return by_game_map(build.extended_fact, dim_gamemap(build.sources["game_map"]))
+    return by_game_map(build.kept_rows, dim_gamemap(build.sources["game_map"]))
 
 
 SPLIT_BY_GAME_MAP_SQL = with_fact("""
@@ -276,7 +286,7 @@ def by_map_mode(fact: DataFrame, maps: DataFrame) -> DataFrame:
 def split_by_map_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's mean score in each game mode."""
     build = FactBuild.files(spark, source_dir)
-    return by_map_mode(build.extended_fact, dim_gamemap(build.sources["game_map"]))
+    return by_map_mode(build.kept_rows, dim_gamemap(build.sources["game_map"]))
 
 
 SPLIT_BY_MAP_MODE_SQL = with_fact("""
@@ -321,7 +331,7 @@ def weekly_lines(fact: DataFrame) -> DataFrame:
 
 def player_weekly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's fantasy total and activity per warehouse week."""
-    return weekly_lines(_fact(spark, source_dir))
+    return weekly_lines(_weekly_fact(spark, source_dir))
 
 
 PLAYER_WEEKLY_SCORES_SQL = with_fact("""
@@ -368,7 +378,7 @@ def top_weekly(weekly: DataFrame, k: int = 10) -> DataFrame:
 
 def weekly_top_scorers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The top k players by fantasy total in every warehouse week (ties kept)."""
-    return top_weekly(weekly_lines(_fact(spark, source_dir)), k)
+    return top_weekly(weekly_lines(_weekly_fact(spark, source_dir)), k)
 
 
 _WEEKLY_CTE = """
@@ -423,7 +433,7 @@ def season_running(fact: DataFrame) -> DataFrame:
 
 def running_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's weekly total and running season total per tournament."""
-    return season_running(_fact(spark, source_dir))
+    return season_running(_weekly_fact(spark, source_dir))
 
 
 RUNNING_SEASON_TOTALS_SQL = with_fact(_WEEKLY_CTE + """
@@ -449,7 +459,7 @@ def rank_movement(weekly: DataFrame) -> DataFrame:
 
 def weekly_rank_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly rank within each week and places moved since the previous week."""
-    return rank_movement(weekly_lines(_fact(spark, source_dir)))
+    return rank_movement(weekly_lines(_weekly_fact(spark, source_dir)))
 
 
 WEEKLY_RANK_MOVEMENT_SQL = with_fact(_WEEKLY_CTE + """

@@ -147,7 +147,7 @@ def price_at_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every fact row, the player's latest price quoted at or before the
     map's match start."""
     build = FactBuild.files(spark, source_dir)
-    return prices_at_maps(build.extended_fact, build.sources["price_quote"])
+    return prices_at_maps(build.kept_rows, build.sources["price_quote"])
 
 
 PRICE_AT_MATCH_SQL = with_fact("""

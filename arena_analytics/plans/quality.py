@@ -24,7 +24,7 @@ COUNTERS = ("eliminations", "assists", "deaths", "damage_dealt", "healing_done",
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactBuild.files(spark, source_dir).extended_fact
+    return FactBuild.files(spark, source_dir).kept_rows
 
 
 def recomputed_scores(fact: DataFrame, weights=X.SCORE_WEIGHTS) -> DataFrame:
@@ -228,7 +228,7 @@ def result_check(sources: Sources) -> DataFrame:
     winner_maps = F.when(win == t1, F.col("team1_maps")).otherwise(F.col("team2_maps"))
     other_maps = F.when(win == t1, F.col("team2_maps")).otherwise(F.col("team1_maps"))
     verdict = (F.when(win.isNull(), "no_winner")
-               .when(~((win == t1) | (win == t2)), "foreign_winner")
+               .when(~F.coalesce((win == t1) | (win == t2), F.lit(False)), "foreign_winner")
                .when(F.col("team1_maps") == F.col("team2_maps"), "tied")
                .when(winner_maps > other_maps, "consistent").otherwise("contradicts"))
     return per_match.withColumn("verdict", verdict)
@@ -250,7 +250,8 @@ WITH p AS (
   FROM match_map mm JOIN matches m ON m.id = mm.match_id
   GROUP BY m.id, m.team1_id, m.team2_id, m.winning_team_id)
 SELECT *, CASE WHEN winning_team_id IS NULL THEN 'no_winner'
-               WHEN NOT (winning_team_id = team1_id OR winning_team_id = team2_id)
+               WHEN NOT coalesce(winning_team_id = team1_id OR winning_team_id = team2_id,
+                                 false)
                  THEN 'foreign_winner'
                WHEN team1_maps = team2_maps THEN 'tied'
                WHEN (CASE WHEN winning_team_id = team1_id THEN team1_maps ELSE team2_maps END)

@@ -191,7 +191,7 @@ def region_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def cast_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact's measures with their declared types (score double, counters
     bigint); a value that cannot be cast fails the job."""
-    return FactBuild.files(spark, source_dir).extended_fact.select(
+    return FactBuild.files(spark, source_dir).kept_rows.select(
         "stat_id", "fantasy_score", "eliminations", "assists", "deaths", "damage", "healing",
         "mitigated")
 

@@ -20,14 +20,23 @@ MEASURES = ("fantasy_score", "eliminations", "assists", "deaths", "damage", "hea
             "mitigated")
 # Fact columns the team-match aggregate reads.
 TEAM_MATCH_INPUT = ("match_id", "fk_team", "fk_opponent", "region", "tournament_id",
-                    "match_map_id", "fk_time", "map_win", "match_win", *MEASURES)
+                    "match_map_id", "map_win", "match_win", *MEASURES)
 TEAM_MATCH_COLUMNS = ("match_id", "fk_team", "fk_opponent", "fk_time", "region",
                       "tournament_id", "maps_played", "maps_won", "maps_lost", "match_win",
                       *MEASURES)
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactBuild.files(spark, source_dir).extended_fact
+    return FactBuild.files(spark, source_dir).kept_rows
+
+
+def team_matches_without_week(kept: DataFrame) -> DataFrame:
+    """The team-match table of rows that carry no week id."""
+    return team_match_table(kept.withColumn("fk_time", F.lit(None).cast("long"))).drop("fk_time")
+
+
+def _team_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return team_matches_without_week(_fact(spark, source_dir))
 
 
 def team_match_table(fact: DataFrame) -> DataFrame:
@@ -52,7 +61,7 @@ def team_match_table(fact: DataFrame) -> DataFrame:
 
 def fact_team_match_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aggregate fact: one row per team per match."""
-    return team_match_table(_fact(spark, source_dir))
+    return team_match_table(FactBuild.files(spark, source_dir).extended_fact)
 
 
 _TMS_CTE = """
@@ -83,7 +92,7 @@ def strength_table(team_matches: DataFrame) -> DataFrame:
 
 def team_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     """Match wins, losses, undecided, map difference and win rate per region."""
-    return strength_table(team_match_table(_fact(spark, source_dir)))
+    return strength_table(_team_matches(spark, source_dir))
 
 
 _STRENGTH_CTE = _TMS_CTE + """
@@ -110,7 +119,7 @@ def schedule_strength(team_matches: DataFrame, strength: DataFrame) -> DataFrame
 
 def strength_of_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean opponent win rate per region and team, one term per match."""
-    tms = materialize(team_match_table(_fact(spark, source_dir)))  # read twice
+    tms = materialize(_team_matches(spark, source_dir))  # read twice
     return schedule_strength(tms, strength_table(tms))
 
 
@@ -325,7 +334,7 @@ def upsets(team_matches: DataFrame, strength: DataFrame, margin: float = 0.2) ->
 
 def upset_report(spark: SparkSession, source_dir: str, margin: float = 0.2) -> DataFrame:
     """Matches won by the team with the clearly lower season win rate."""
-    tms = materialize(team_match_table(_fact(spark, source_dir)))  # read twice
+    tms = materialize(_team_matches(spark, source_dir))  # read twice
     return upsets(tms, strength_table(tms), margin)
 
 

@@ -115,7 +115,7 @@ def histogram(fact: DataFrame) -> DataFrame:
 
 def score_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distribution of per-map fantasy scores by role in one-point buckets."""
-    return histogram(FactBuild.files(spark, source_dir).fact)
+    return histogram(FactBuild.files(spark, source_dir).kept_rows)
 
 
 SCORE_HISTOGRAM_SQL = with_fact("""
@@ -135,7 +135,7 @@ def role_mode_table(fact: DataFrame, maps: DataFrame) -> DataFrame:
 def role_mode_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average per-map output of each role in each game mode and region."""
     build = FactBuild.files(spark, source_dir)
-    return role_mode_table(build.fact, D.dim_gamemap(build.sources["game_map"]))
+    return role_mode_table(build.kept_rows, D.dim_gamemap(build.sources["game_map"]))
 
 
 ROLE_MODE_AVERAGES_SQL = with_fact("""
@@ -246,17 +246,21 @@ def score_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile scores per region and role."""
-    return score_quantiles(FactBuild.files(spark, source_dir).fact)
+    return score_quantiles(FactBuild.files(spark, source_dir).kept_rows)
 
 
-def weekly_player_estimate(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct players per week from a HyperLogLog++ sketch, exact row count."""
-    return (fact.where(F.col("fk_time").isNotNull() & F.col("fk_player").isNotNull())
-            .groupBy("fk_time", "region").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.approx_count_distinct("fk_player", rsd).cast("long").alias("players")))
+def weekly_player_count(fact: DataFrame) -> DataFrame:
+    """Rows and distinct players per week.
+
+    Players are counted exactly, by grouping twice: many weeks have so few
+    players that one collision in a sketch would be an error of over 5%.
+    """
+    by_player = (fact.where(F.col("fk_time").isNotNull() & F.col("fk_player").isNotNull())
+                 .groupBy("fk_time", "region", "fk_player").agg(F.count(F.lit(1)).alias("_n")))
+    return by_player.groupBy("fk_time", "region").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("players"))
 
 
 def approx_weekly_player_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate number of distinct players active in each warehouse week."""
-    return weekly_player_estimate(FactBuild.files(spark, source_dir).fact)
+    """Number of distinct players active in each warehouse week."""
+    return weekly_player_count(FactBuild.files(spark, source_dir).fact)

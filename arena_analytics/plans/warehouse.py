@@ -96,8 +96,10 @@ def dim_hero(spark: SparkSession, source_dir: str) -> DataFrame:
 DIM_HERO_SQL = "SELECT id, name AS hero_name, game_role AS role FROM game_hero"
 
 
-def dimensions(sources: Sources, build: FactBuild) -> dict[str, DataFrame]:
-    """The six dimension DataFrames of a build, by table name."""
+def dimensions(sources: Sources, build: FactBuild, numbered: bool = True,
+               ) -> dict[str, DataFrame]:
+    """The six dimension DataFrames of a build, by table name.  Numbering the
+    weeks stores them in the working folder; counts can do without."""
     spark = build.enriched.sparkSession
     return {
         "dim_region": D.dim_region(spark, build.options.region_ids),
@@ -105,7 +107,7 @@ def dimensions(sources: Sources, build: FactBuild) -> dict[str, DataFrame]:
         "dim_team": D.dim_team(sources["team"]),
         "dim_gamemap": D.dim_gamemap(sources["game_map"]),
         "dim_hero": D.dim_hero(sources["game_hero"]),
-        "dim_time": build.dim_time,
+        "dim_time": build.dim_time if numbered else build.weeks,
     }
 
 
@@ -138,7 +140,7 @@ def dimension_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     persons = build.sources["person"].agg(
         F.count_if(~F.coalesce(F.col("job") == F.lit("player"), F.lit(False))).alias("value")
     ).select(F.lit("persons_not_player").alias("metric"), F.col("value").cast("long"))
-    null_week = build.extended_fact.agg(
+    null_week = build.kept_rows.agg(
         F.count_if(F.col("week_number").isNull()).alias("value")
     ).select(F.lit("fact_rows_null_week").alias("metric"), F.col("value").cast("long"))
     return persons.unionByName(null_week)
@@ -168,8 +170,8 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     build = FactBuild(sources)
     parts = [_count_rows(sources[name], layer="source", table_name=name)
              for name in WAREHOUSE_SOURCES]
-    outputs = dimensions(sources, build)
-    outputs["fact_player_map_stats"] = build.fact
+    outputs = dimensions(sources, build, numbered=False)
+    outputs["fact_player_map_stats"] = build.kept_rows
     parts += [_count_rows(outputs[name], layer="output", table_name=name)
               for name in OUTPUT_TABLES]
     return reduce(DataFrame.unionByName, parts)
@@ -247,8 +249,8 @@ def warehouse_dry_run(spark: SparkSession, source_dir: str,
     build = FactBuild(sources, _options(regions, complete_only))
     parts = [_count_rows(df, table_name=name).withColumn("partitions",
                                                          F.lit(None).cast("long"))
-             for name, df in dimensions(sources, build).items()]
-    parts.append(build.fact.agg(
+             for name, df in dimensions(sources, build, numbered=False).items()]
+    parts.append(build.kept_rows.agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct(F.struct("region", "tournament_id")).cast("long").alias("partitions"),
     ).select(F.lit("fact_player_map_stats").alias("table_name"), "rows", "partitions"))

@@ -63,8 +63,9 @@ def apply_job_settings(spark: SparkSession) -> None:
 def working_dir(spark: SparkSession) -> str:
     """The shared folder for job output, read from ``spark.checkpoint.dir``.
 
-    When the session names no such folder (local runs and tests), a private
-    temporary folder is created and registered as the checkpoint folder.
+    When a local session names no such folder, a private temporary folder is
+    created and registered as the checkpoint folder; on a cluster that is an
+    error, as executors would not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -74,6 +75,10 @@ def working_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                         f"executors share; this session runs on {master}")
     local = tempfile.mkdtemp(prefix="arena-work-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

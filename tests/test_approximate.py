@@ -27,7 +27,7 @@ def test_score_quantiles_within_one_percent_of_rank(spark, test_data_dir):
             assert min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
-def test_weekly_player_count_within_five_percent(spark, test_data_dir):
+def test_weekly_player_count_is_exact(spark, test_data_dir):
     src = os.path.join(test_data_dir, "sf0.01")
     fact = FactBuild.files(spark, src).fact.toPandas()
     fact = fact[fact["fk_time"].notna() & fact["fk_player"].notna()]
@@ -37,5 +37,4 @@ def test_weekly_player_count_within_five_percent(spark, test_data_dir):
     assert sorted(got.index) == sorted(exact.index)
     joined = got.join(exact, rsuffix="_exact")
     assert (joined["rows"] == joined["rows_exact"]).all()
-    assert ((joined["players"] - joined["players_exact"]).abs()
-            <= 0.05 * joined["players_exact"]).all()
+    assert (joined["players"] == joined["players_exact"]).all()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from arena_analytics.functions import expressions as X
 from arena_analytics.operators import filters
 from arena_analytics.plans.fact import FactBuild, FactOptions
-from fixtures import edge_sources
+from arena_analytics.plans.quality import result_check
+from fixtures import edge_sources, make_sources
 
 
 def _by_stat(build: FactBuild) -> dict[int, dict]:
@@ -122,3 +123,23 @@ def test_parameterised_entry_points_choose_their_job(spark, test_data_dir):
     assert "map_type" in players.split_by_map(spark, src, "mode").columns
     with pytest.raises(ValueError):
         players.recent_form(spark, src, "days")
+
+
+def test_result_check_with_missing_teams(spark):
+    """Expected verdicts are worked out by hand."""
+    matches = [dict(id=1, team1_id=None, team2_id=30, winning_team_id=29),
+               dict(id=2, team1_id=29, team2_id=None, winning_team_id=30),
+               dict(id=3, team1_id=29, team2_id=30, winning_team_id=31),
+               dict(id=4, team1_id=None, team2_id=30, winning_team_id=30),
+               dict(id=5, team1_id=29, team2_id=30, winning_team_id=None),
+               dict(id=6, team1_id=29, team2_id=30, winning_team_id=29),
+               dict(id=7, team1_id=29, team2_id=30, winning_team_id=30)]
+    maps = [dict(id=10 * m + k, match_id=m, winning_team_id=w)
+            for m in range(1, 8) for k, w in enumerate([30, 30, 29])]
+    sources = make_sources(spark, {"matches": matches, "match_map": maps})
+    found = {r.match_id: (r.team1_maps, r.team2_maps, r.undecided_maps, r.verdict)
+             for r in result_check(sources).collect()}
+    assert found == {1: (0, 2, 1, "foreign_winner"), 2: (1, 0, 2, "foreign_winner"),
+                     3: (1, 2, 0, "foreign_winner"), 4: (0, 2, 1, "consistent"),
+                     5: (1, 2, 0, "no_winner"), 6: (1, 2, 0, "contradicts"),
+                     7: (1, 2, 0, "consistent")}

@@ -59,3 +59,18 @@ def test_player_sequences_are_windowed_per_block(spark, test_data_dir):
 def test_shared_intermediates_are_computed_once(spark, test_data_dir):
     plan = _plan(players.rolling_form(spark, _dir(test_data_dir)))
     assert "player_map_stats.parquet" not in plan  # reads the materialized rows only
+
+
+def test_jobs_without_weeks_shuffle_stat_rows_once(spark, test_data_dir):
+    """With broadcasts off, stat rows meet their maps in one shuffle before the
+    grouping, and no week table is joined."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (players.player_consistency, players.split_by_match_result,
+                    players.player_match_stats, players.player_vs_opponent):
+            plan = _plan(job(spark, _dir(test_data_dir)))
+            assert plan.count("player_map_stats.parquet]") == 1
+            assert "fk_time" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

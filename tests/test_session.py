@@ -8,6 +8,10 @@ import sys
 import tempfile
 import textwrap
 
+import pytest
+
+from arena_analytics.session import working_dir
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -30,3 +34,18 @@ def test_jobs_run_when_no_checkpoint_folder_is_configured(test_data_dir):
                           text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "OK" in done.stdout
+
+
+def test_a_cluster_session_must_name_the_shared_folder():
+    class Context:
+        master = "spark://host:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext = Context()
+        conf = {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        working_dir(Session())
