@@ -12,9 +12,10 @@ process ends once it is later than every slot's first point.
 
 Signatures are banded.  In each bucket all texts are compared with one of them;
 linked texts form classes, and then only texts of different classes that share
-a bucket are left to compare.  So a large group of copies costs one comparison
-for each member, and yet every pair that shares a bucket is either compared or
-already in one class.  Comparisons count the shingles of the whole texts.
+a bucket are left to compare.  Buckets of a few texts compare all of those.  In
+crowded ones each text is compared with a few others, drawn anew in every turn,
+until a turn joins no more classes; so the work grows with the members of a
+group, not with its pairs.  Comparisons count the shingles of the whole texts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ from arena_analytics.session import fresh_dir, materialize
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares a band with probability 0.99995
+CROWD, HUBS = 32, 4
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -173,6 +176,34 @@ def _verify(pairs: DataFrame, docs: DataFrame, texts: DataFrame, threshold: floa
         _compare(threshold), "a binary, b binary"))
 
 
+def _pairs_between_classes(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs of different classes that share a bucket.
+
+    The first turn takes all pairs of buckets with up to ``CROWD`` members.  In
+    more crowded ones every turn compares the members with ``HUBS`` others,
+    drawn anew by a hash.
+    """
+    placed = members.join(classes, "node", "left").select(
+        "bucket", "node", "size", F.coalesce("least", "node").alias("least"))
+    one = F.struct("node", "size", "least")
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(turn * HUBS + k)), one.alias("hub")))["hub"]
+             for k in range(HUBS)]
+    mixed = placed.groupBy("bucket").agg(
+        F.count("*").alias("crowd"), F.min("least").alias("low"), F.max("least").alias("high"),
+        F.array(*drawn).alias("hubs")).where("low < high").select("bucket", "crowd", "hubs")
+    rest = materialize(placed.join(mixed, "bucket"))
+    crowded = rest.where(F.col("crowd") > CROWD).select(
+        "node", "size", "least", F.explode("hubs").alias("hub")).where("least <> hub.least").select(
+        F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("hub.node").alias("b"),
+        F.col("hub.size").alias("size_b"))
+    if turn:
+        return crowded
+    small = rest.where(F.col("crowd") <= CROWD).select("bucket", "node", "size", "least")
+    other = small.toDF("bucket", "b", "size_b", "least_b")
+    return crowded.union(small.join(other, "bucket").where("least < least_b").select(
+        F.col("node").alias("a"), F.col("size").alias("size_a"), "b", "size_b"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of every document; classes are joined by near duplicates.
 
@@ -195,26 +226,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other")
         .select("bucket", "hub"))
     members = materialize(members.join(shared, "bucket"))
-    near = (F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size"))
+    near = lambda a, b: F.least(a, b) >= threshold * F.greatest(a, b)
     sizes = texts.select(F.col("node").alias("hub"), F.col("size").alias("hub_size"))
     stars = members.where("node <> hub").select("node", "hub", "size").distinct().join(
-        sizes, "hub").where(near).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        sizes, "hub").where(near("size", "hub_size")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     links = _verify(stars, docs, texts, threshold)
     classes = components(links)
 
-    # Texts of different classes that share a bucket, other than with its hub.
-    placed = members.join(classes, "node", "left").withColumn(
-        "least", F.coalesce("least", "node"))
-    mixed = placed.where("node <> hub").groupBy("bucket").agg(
-        F.min("least").alias("low"), F.max("least").alias("high")).where("low < high")
-    rest = materialize(placed.where("node <> hub").join(mixed.select("bucket"), "bucket"))
-    a, b = rest.alias("a"), rest.alias("b")
-    others = a.join(b, (F.col("a.bucket") == F.col("b.bucket"))
-                    & (F.col("a.least") < F.col("b.least"))
-                    & (F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size"))
-                    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    more = _verify(materialize(others), docs, texts, threshold)
-    classes = components(links.union(more))
+    for turn in count():
+        pairs = _pairs_between_classes(members, classes, turn).where(near(
+            "size_a", "size_b")).select("a", "b").distinct()
+        more = _verify(materialize(pairs), docs, texts, threshold)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        classes = components(links)
 
     named = texts.select("node", "doc_id").join(classes, "node", "left").withColumn(
         "class_key", F.coalesce("least", "node"))
