@@ -10,12 +10,13 @@ count, so documents with different counts share the processes up to the smaller
 one, and slots agree with a probability equal to the weighted similarity.  A
 process ends once it is later than every slot's first point.
 
-Signatures are banded.  In each bucket all texts are compared with one of them;
-linked texts form classes, and then only texts of different classes that share
-a bucket are left to compare.  Buckets of a few texts compare all of those.  In
-crowded ones each text is compared with a few others, drawn anew in every turn,
-until a turn joins no more classes; so the work grows with the members of a
-group, not with its pairs.  Comparisons count the shingles of the whole texts.
+Signatures are banded.  In each bucket all texts are compared with the one that
+shares most buckets with others, usually the text the others were copied from;
+linked texts form classes.  Buckets that still hold several classes may hide more
+links.  Similar bags must share one of their rarest shingles, so those texts are
+joined on the rarest tenth or fifth of their shingles, which finds every link that
+is left without pairing up a bucket.  Comparisons count the shingles of the whole
+texts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,8 @@ from arena_analytics.session import fresh_dir, materialize
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares a band with probability 0.99995
-CROWD, HUBS = 32, 4
+COUNTERS = 1 << 20  # shingle frequencies are counted in a table of this fixed size
+SIZE_STEP = 1.05
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -163,45 +164,115 @@ def _compare(threshold: float):
     return compare
 
 
+def _with_text(nodes: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``nodes`` with their ``text``.  One document stands for each text, so
+    copies are not moved to one task."""
+    chosen = nodes.join(texts.select("node", "doc_id"), "node").withColumnsRenamed(
+        {"node": "chosen", "doc_id": "chosen_id"})
+    return docs.join(chosen, (docs["node"] == chosen["chosen"]) & docs["doc_id"].eqNullSafe(
+        F.col("chosen_id"))).drop("doc_id", "chosen", "chosen_id").dropDuplicates(["node"])
+
+
 def _verify(pairs: DataFrame, docs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs of texts (``a``, ``b``) that are similar enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    # One document stands for each text, so copies are not moved to one task.
-    chosen = ends.join(texts.select("node", "doc_id"), "node")
-    of_node = materialize(docs.join(chosen.withColumnRenamed("doc_id", "chosen"), (
-        docs["node"] == chosen["node"]) & docs["doc_id"].eqNullSafe(F.col("chosen")))
-        .select(docs["node"], "text").dropDuplicates(["node"]))
+    of_node = materialize(_with_text(ends, docs, texts).select("node", "text"))
     joined = pairs.join(of_node.toDF("a", "text_a"), "a").join(of_node.toDF("b", "text_b"), "b")
     return materialize(joined.select("a", "b", "text_a", "text_b").mapInArrow(
         _compare(threshold), "a binary, b binary"))
 
 
-def _pairs_between_classes(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs of different classes that share a bucket.
+def _numbered(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles as in ``shingles``, but the repeats of one in a text are told apart."""
+    hashes, text = shingles(texts, table)
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    place = np.arange(len(hashes))
+    repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+    return mix(hashes + repeat.astype(np.uint64) * GOLDEN), text
+
 
-    The first turn takes all pairs of buckets with up to ``CROWD`` members.  In
-    more crowded ones every turn compares the members with ``HUBS`` others,
-    drawn anew by a hash.
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = character_classes()
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in slices(batches):
+        tokens, _ = _numbered(batch.column("text"), table)
+        counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64),
+                              minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest(counts: np.ndarray, threshold: float):
+    """The shingles of each text, rarest first, of which similar texts share one.
+
+    A text of n shingles has at least ``threshold`` * n in common with a similar
+    one, so they meet before the last of those.  Any order common to all texts
+    will do; the counters only make meetings of unlike texts rare.
     """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = character_classes()
+        for batch in slices(batches):
+            tokens, text = _numbered(batch.column("text"), table)
+            often = counts[(tokens % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((tokens, often, text))
+            tokens, often, text = tokens[order], often[order], text[order]
+            size = np.bincount(text, minlength=batch.num_rows)
+            place = np.arange(len(text)) - (np.cumsum(size) - size)[text] + 1
+            needed = np.ceil(threshold * size - 1e-6)[text]
+            kept = (place <= size[text] - needed + 1) & (often > 1)  # others are in one text only
+            rows = pa.array(text[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens[kept].view(np.int64)), batch.column("node").take(rows),
+                 batch.column("least").take(rows), pa.array(size[text[kept]]),
+                 pa.array(place[kept])], ["token", "node", "least", "size", "place"])
+    return rarest
+
+
+def _pairs_between_classes(members: DataFrame, classes: DataFrame, docs: DataFrame,
+                           texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different classes that may be similar, among the texts
+    of buckets that hold several classes."""
     placed = members.join(classes, "node", "left").select(
-        "bucket", "node", "size", F.coalesce("least", "node").alias("least"))
-    one = F.struct("node", "size", "least")
-    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(turn * HUBS + k)), one.alias("hub")))["hub"]
-             for k in range(HUBS)]
+        "bucket", "node", F.coalesce("least", "node").alias("least"))
     mixed = placed.groupBy("bucket").agg(
-        F.count("*").alias("crowd"), F.min("least").alias("low"), F.max("least").alias("high"),
-        F.array(*drawn).alias("hubs")).where("low < high").select("bucket", "crowd", "hubs")
-    rest = materialize(placed.join(mixed, "bucket"))
-    crowded = rest.where(F.col("crowd") > CROWD).select(
-        "node", "size", "least", F.explode("hubs").alias("hub")).where("least <> hub.least").select(
-        F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("hub.node").alias("b"),
-        F.col("hub.size").alias("size_b"))
-    if turn:
-        return crowded
-    small = rest.where(F.col("crowd") <= CROWD).select("bucket", "node", "size", "least")
-    other = small.toDF("bucket", "b", "size_b", "least_b")
-    return crowded.union(small.join(other, "bucket").where("least < least_b").select(
-        F.col("node").alias("a"), F.col("size").alias("size_a"), "b", "size_b"))
+        F.min("least").alias("low"), F.max("least").alias("high")).where("low < high")
+    nodes = placed.join(mixed.select("bucket"), "bucket").select("node", "least").distinct()
+    left = materialize(_with_text(nodes, docs, texts))
+
+    counts = np.zeros(COUNTERS, np.int64)
+    table = left.select("text").mapInArrow(_count_shingles, "slot long, n long").groupBy(
+        "slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    rare = materialize(left.mapInArrow(
+        _rarest(counts, threshold),
+        "token long, node binary, least binary, size long, place long"))
+
+    # Only texts outside the most frequent class of a shingle look for partners.
+    main = rare.groupBy("token", "least").agg(F.count("*").alias("n")).groupBy("token").agg(
+        F.max(F.struct("n", "least"))["least"].alias("main"), F.count("*").alias("classes")
+    ).where("classes > 1").select("token", "main")
+    # Similar texts of a and b shingles share at least (a + b) * share of them, which
+    # bounds the partner's size by the place at which the shared ones begin.
+    share = threshold / (1 + threshold)
+    step = lambda size: F.floor(F.log(size) / float(np.log(SIZE_STEP)))
+    largest = lambda size, place: (size - place + 1) / share - size + 1e-6
+    held = rare.join(main, "token").withColumn("most", largest(F.col("size"), F.col("place")))
+    seeking = held.where("least <> main").withColumn(
+        "to", F.least("most", F.col("size") / threshold + 1e-6)).withColumn(
+        "from", F.greatest(F.lit(1.0), F.col("size") * threshold - 1e-6)).where(
+        F.col("to") >= F.col("from")).select(
+        "token", F.explode(F.sequence(step(F.col("from")), step(F.col("to")))).alias("step"),
+        F.col("node").alias("a"), F.col("least").alias("least_a"),
+        F.col("size").alias("size_a"), F.col("to").alias("most_a"))
+    partners = held.select("token", step(F.col("size")).alias("step"), F.col("node").alias("b"),
+                           F.col("least").alias("least_b"), F.col("size").alias("size_b"),
+                           F.col("most").alias("most_b"))
+    return seeking.join(partners, ["token", "step"]).where(
+        "least_a <> least_b and size_b <= most_a and size_a <= most_b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -222,25 +293,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = spark.read.parquet(path)
 
     members = texts.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").agg(
-        F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other")
-        .select("bucket", "hub"))
-    members = materialize(members.join(shared, "bucket"))
-    near = lambda a, b: F.least(a, b) >= threshold * F.greatest(a, b)
-    sizes = texts.select(F.col("node").alias("hub"), F.col("size").alias("hub_size"))
-    stars = members.where("node <> hub").select("node", "hub", "size").distinct().join(
-        sizes, "hub").where(near("size", "hub_size")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    links = _verify(stars, docs, texts, threshold)
-    classes = components(links)
-
-    for turn in count():
-        pairs = _pairs_between_classes(members, classes, turn).where(near(
-            "size_a", "size_b")).select("a", "b").distinct()
-        more = _verify(materialize(pairs), docs, texts, threshold)
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        classes = components(links)
+    shared = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    met = materialize(members.join(shared, "bucket").groupBy("node", "size").agg(
+        F.sum("crowd").alias("met"), F.collect_list("bucket").alias("buckets")))
+    members = met.select("node", "size", "met", F.explode("buckets").alias("bucket"))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("met", "node", "size")).alias("hub"))
+    similar_size = (F.least("size", "hub.size") >= threshold * F.greatest("size", "hub.size"))
+    stars = members.join(hubs, "bucket").where("node <> hub.node").where(similar_size).select(
+        F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    links = _verify(materialize(stars), docs, texts, threshold)
+    pairs = _pairs_between_classes(members, components(links), docs, texts, threshold)
+    classes = components(links.union(_verify(materialize(pairs), docs, texts, threshold)))
 
     named = texts.select("node", "doc_id").join(classes, "node", "left").withColumn(
         "class_key", F.coalesce("least", "node"))
