@@ -17,7 +17,6 @@ agree in a tenth, it is 0.15.
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
 from functools import reduce
@@ -160,15 +159,23 @@ class Benchmark:
                 for places in self.sample:
                     at = (places[:, None] * steps).astype(np.int64)
                     similar[part] |= np.take_along_axis(same, at, axis=0).all(axis=0)
+        # Seeds of one passage suggest windows that overlap: verify them as one stretch.
+        text, item, start = text[similar], item[similar], start[similar]
+        most = self.most_edits * self.length[item]
+        slack = np.ceil(most).astype(np.int64)
+        low = np.maximum(words.starts[words.bounds[text]], start - slack)
+        high = np.minimum(words.starts[words.bounds[text + 1]], start + self.length[item] + slack)
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(text))[:len(first)] - 1
         best: dict[tuple[int, int], int] = {}
-        for t, i, s in zip(text[similar], item[similar], start[similar]):
-            slack = math.ceil(self.most_edits * self.length[i])
-            low = max(words.starts[words.bounds[t]], s - slack)
-            high = min(words.starts[words.bounds[t + 1]], s + self.length[i] + slack)
+        for a, b in zip(first, last):
+            t, i = text[a], item[a]
             if best.get((t, i), 1):
                 own = self.words.data[self.begin[i]:self.begin[i] + self.length[i]]
-                distance = edit_distance_within(own.tobytes(), words.data[low:high].tobytes())
-                if distance <= self.most_edits * self.length[i]:
+                distance = edit_distance_within(own.tobytes(), words.data[low[a]:high[b]].tobytes())
+                if distance <= most[a]:
                     best[t, i] = min(distance, best.get((t, i), distance))
         for (t, i), distance in best.items():
             yield t, i, distance
