@@ -87,25 +87,30 @@ def embed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, walk: np.nd
     return embedded
 
 
-def edit_distance_within(item: bytes, text: bytes) -> int:
+def edit_distance_within(item: bytes, text: bytes, most: float = float("inf")) -> int:
     """Fewest edits that turn ``item`` into some substring of ``text``: the
-    bit-vector form of the dynamic programme, one column per letter of text."""
+    bit-vector form of the dynamic programme, one column per letter of text.
+    A letter lowers the distance by one at most, so the search ends where the
+    rest of the text cannot bring it down to ``most``."""
     places: dict[int, int] = {}
     for i, letter in enumerate(item):
         places[letter] = places.get(letter, 0) | 1 << i
-    every, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
+    every, last = (1 << len(item)) - 1, len(item) - 1
     up, down, distance = every, 0, len(item)
     best = distance
-    for letter in text:
+    for left, letter in zip(range(len(text), 0, -1), text):
+        if distance - left > most:
+            break
         match = places.get(letter, 0)
         diagonal = (((match & up) + up) ^ up) | match | down
         gain = down | every & ~(diagonal | up)
         loss = up & diagonal
-        distance += bool(gain & top) - bool(loss & top)
+        distance += (gain >> last) - (loss >> last)
         gain, loss = gain << 1, loss << 1
         up = (loss | ~(diagonal | gain)) & every
         down = gain & diagonal & every
-        best = min(best, distance)
+        if distance < best:
+            best = distance
     return best
 
 
@@ -174,7 +179,8 @@ class Benchmark:
             t, i = text[a], item[a]
             if best.get((t, i), 1):
                 own = self.words.data[self.begin[i]:self.begin[i] + self.length[i]]
-                distance = edit_distance_within(own.tobytes(), words.data[low[a]:high[b]].tobytes())
+                distance = edit_distance_within(
+                    own.tobytes(), words.data[low[a]:high[b]].tobytes(), most[a].item())
                 if distance <= most[a]:
                     best[t, i] = min(distance, best.get((t, i), distance))
         for (t, i), distance in best.items():
