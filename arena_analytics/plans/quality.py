@@ -121,37 +121,33 @@ INTEGRITY_CHECKS = ("player_unknown", "team_unknown", "opponent_unknown", "map_u
 def integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Breaches of the fact's foreign keys and grain, one row per check.
 
-    Each foreign key is a left join that marks whether the key was found;
-    the player and team dimensions grow with the data and are joined without
-    hints (adaptive execution broadcasts them only when they are small),
-    while the fixed map and hero tables are broadcast.
+    Rows are counted per key value first, so a player with a large share of
+    the fact is one row by the time the dimensions are looked up.
     """
-    def ids(name: str, alias: str, fixed: bool) -> DataFrame:
-        d = dims[name].select(F.col("id").alias(alias), F.lit(True).alias(f"{alias}_ok"))
-        d = d.dropDuplicates([alias])
-        return F.broadcast(d) if fixed else d
-
-    # Read twice (key checks and the grain check): computed once.
-    fact = materialize(fact.select("fk_player", "fk_team", "fk_opponent", "fk_map",
-                                   "fk_team_ban", "fk_opponent_ban", "fk_time", "match_map_id"))
-    f = fact
-    lookups = [("fk_player", "dim_player", False), ("fk_team", "dim_team", False),
-               ("fk_opponent", "dim_team", False), ("fk_map", "dim_gamemap", True),
-               ("fk_team_ban", "dim_hero", True), ("fk_opponent_ban", "dim_hero", True)]
-    for key, dim, fixed in lookups:
-        f = f.join(ids(dim, f"_{key}", fixed), F.col(key) == F.col(f"_{key}"), "left")
-    unknown = [F.count_if(F.col(key).isNotNull() & F.col(f"_{key}_ok").isNull())
-               for key, _, _ in lookups]
-    key_checks = INTEGRITY_CHECKS[:-1]
-    checks = f.agg(*[u.alias(n) for u, n in zip(unknown, key_checks)],
-                   F.count_if(F.col("fk_time").isNull()).alias("time_null"))
-    per_check = checks.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("breaches"))
-        for n in key_checks])))
+    lookups = [("player_unknown", "fk_player", "dim_player"),
+               ("team_unknown", "fk_team", "dim_team"),
+               ("opponent_unknown", "fk_opponent", "dim_team"),
+               ("map_unknown", "fk_map", "dim_gamemap"),
+               ("team_ban_unknown", "fk_team_ban", "dim_hero"),
+               ("opponent_ban_unknown", "fk_opponent_ban", "dim_hero")]
+    # Read three times (keys, weeks and grain): computed once.
+    fact = materialize(fact.select(*[key for _, key, _ in lookups], "fk_time", "match_map_id"))
+    used = fact.select(F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check"), F.col(key).alias("id"))
+        for check, key, _ in lookups]))).where(F.col("id").isNotNull()).groupBy(
+        "check", "id").agg(F.count(F.lit(1)).alias("breaches"))
+    known = reduce(DataFrame.unionByName, [
+        dims[dim].select(F.lit(check).alias("check"), "id") for check, _, dim in lookups])
+    unknown = used.join(known, ["check", "id"], "left_anti").select("check", "breaches")
+    no_week = fact.agg(F.count_if(F.col("fk_time").isNull()).alias("breaches")).select(
+        F.lit("time_null").alias("check"), "breaches")
     grain = (fact.groupBy("fk_player", "match_map_id").agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("breaches"))
-             .select(F.lit("grain_repeat").alias("check"), "breaches"))
-    return per_check.unionByName(grain)
+             .select(F.lit("grain_repeat").alias("check"), (F.col("n") - 1).alias("breaches")))
+    none = fact.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, INTEGRITY_CHECKS))).alias("check"),
+        F.lit(0).cast("long").alias("breaches"))
+    return reduce(DataFrame.unionByName, [none, unknown, no_week, grain]).groupBy("check").agg(
+        F.sum("breaches").alias("breaches"))
 
 
 def integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
