@@ -1,24 +1,21 @@
 """Documents that contain benchmark items, exactly or with small edits.
 
-Texts are compared as lower-case words joined by single blanks.  Item-sized
-windows are laid over a document wherever it shares a seed with an item: words
-in a row of nine or more letters together.  Window and item are then embedded
-by the CGK random walk, which reads a string and, by shared random bits, either
-repeats a letter or steps on, so that strings a few edits apart soon walk in
-step and edit distance becomes Hamming distance.  Bit sampling compares a few
-random places of both embeddings; a pair that agrees in all places of any of
-many repetitions, in any of a few independent walks, is verified by its exact
-edit distance.
-
-With the defaults, one walk whose embeddings agree in a third of all places
-leads to verification with a probability of 0.998; for unrelated pairs, which
-agree in a tenth, it is 0.15.
+Texts are compared as lower-case words joined by single blanks.  The search
+misses no copy within the edit bound, by the pigeonhole principle:
+
+1. An item is cut into parts of up to 64 letters.  If the item has no more edits
+   than allowed, one of its parts has no more than its share of them.
+2. Such a part is cut into seeds, so many that one of them has one edit at most.
+   Two strings are one edit apart only if they agree once a letter is left out
+   of each, so seeds are looked up in a table of such shortened strings.
+3. Wherever a seed is found, its part is compared with the text around it, for
+   many places at once, by the bit-vector form of the dynamic programme.
+4. Where the part is near enough, the exact edit distance of the item decides.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,17 +32,17 @@ from arena_analytics.llm.text_arrays import (LETTER, NUMBER, byte_classes, chara
                                              encode, flatten, gather_lists, pieces, runs_of,
                                              slices)
 
-SEED_LETTERS, SEED_WORDS = 9, 5
+SEED = 8  # letters; shorter only for items of fewer than 40
+PART = 64
 RESULT = "item_id long, distance int, item_length int"
 
 
 class Words(NamedTuple):
-    """Normalised texts: bytes, word bounds in them, words of each text, seeds."""
+    """Normalised texts: bytes, word bounds in them, words of each text."""
 
     data: np.ndarray
     starts: np.ndarray  # one more than there are words
     bounds: np.ndarray
-    seeds: np.ndarray  # 0 where too few letters are left
 
 
 def normalise(column: pa.Array, table: np.ndarray) -> Words:
@@ -58,33 +55,7 @@ def normalise(column: pa.Array, table: np.ndarray) -> Words:
     flat = np.frombuffer(b"".join(spaced), np.uint8)
     offsets = np.cumsum([0, *map(len, spaced)])
     data, starts = gather_lists(flat, offsets, codes)
-
-    word = np.array([*map(zlib.crc32, spaced)], np.uint64)[codes]
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    letters = np.diff(starts) - 1
-    seeds, key, total = (np.zeros(len(codes), np.uint64) for _ in range(3))
-    for k in range(min(SEED_WORDS, len(codes))):
-        n = len(codes) - k
-        open_ = (seeds[:n] == 0) & (text[k:] == text[:n])
-        total[:n] += letters[k:].astype(np.uint64)
-        key[:n] = (key[:n] + word[k:] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        full = open_ & (total[:n] >= SEED_LETTERS)
-        seeds[:n][full] = key[:n][full]
-    return Words(data, starts, bounds, seeds)
-
-
-def embed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, walk: np.ndarray,
-          ) -> np.ndarray:
-    """CGK embeddings of the strings ``data[start:start + length]``.  Step t
-    writes the current letter and moves on if ``walk[t, letter]`` is 1."""
-    at = np.zeros(len(starts), np.int64)
-    padded = np.append(data, np.zeros(1, np.uint8))
-    embedded = np.empty((len(walk), len(starts)), np.uint8)
-    for t, moves in enumerate(walk):
-        place = np.where(at < lengths, np.minimum(starts + at, len(data)), len(data))
-        embedded[t] = padded[place]
-        at += moves[embedded[t]]
-    return embedded
+    return Words(data, starts, bounds)
 
 
 def edit_distance_within(item: bytes, text: bytes, most: float = float("inf")) -> int:
@@ -114,62 +85,195 @@ def edit_distance_within(item: bytes, text: bytes, most: float = float("inf")) -
     return best
 
 
+def _low(n: int) -> np.uint64:
+    """A mask of the first ``n`` letters of a packed string."""
+    return np.uint64((1 << 8 * n) - 1)
+
+
+def _packed(data: np.ndarray) -> np.ndarray:
+    """The eight letters from each place on as one number, the first one lowest."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,)).astype(np.uint64)
+
+
+def _shortened(here: np.ndarray, next_: np.ndarray, size: int, out: int) -> np.ndarray:
+    """Strings of ``size`` letters without letter ``out``."""
+    return (here & _low(out)) | (next_ & (_low(size - 1) ^ _low(out)))
+
+
+def _tag(size: int, out: int) -> np.uint64:
+    return np.uint64((size * 8 + out) << 56)
+
+
+def nearest(match: Callable[[int], np.ndarray], size: np.ndarray, steps: int, kind: type,
+            ) -> np.ndarray:
+    """Fewest edits between many strings and some substring of ``steps`` letters
+    each, as in ``edit_distance_within``.  ``match`` gives the places of a step's
+    letter in each string, which ends at the highest bit; lower bits that belong
+    to no string are set."""
+    one, top = kind(1), kind(np.iinfo(kind).bits - 1)
+    up = ~kind(0) << (np.iinfo(kind).bits - size).astype(kind)
+    down = np.zeros(len(size), kind)
+    distance = size.astype(kind)
+    best = distance.copy()
+    for step in range(steps):
+        places = match(step)
+        diagonal = (((places & up) + up) ^ up) | places | down
+        gain = down | ~(diagonal | up)
+        loss = up & diagonal
+        distance += gain >> top
+        distance -= loss >> top
+        gain <<= one
+        loss <<= one
+        up = loss | ~(diagonal | gain)
+        down = gain & diagonal
+        np.minimum(best, distance, out=best)
+    return best.astype(np.int64)
+
+
 class Benchmark:
-    """Items with their seeds, and the shared randomness of the embedding."""
+    """Items, and the table of their seeds."""
 
-    def __init__(self, items: list[tuple[int, str]], most_edits: float, places: int = 3,
-                 repetitions: int = 160, walks: int = 3, seed: int = 7):
+    def __init__(self, items: list[tuple[int, str]], most_edits: float):
         self.ids = np.array([i for i, _ in items], np.int64)
-        self.most_edits = most_edits
-        self.words = normalise(pa.array([text for _, text in items]), character_classes())
+        self.words = normalise(pa.array([text for _, text in items], pa.string()),
+                               character_classes())
         starts, bounds = self.words.starts, self.words.bounds
         self.begin = starts[bounds[:-1]]
         self.length = np.maximum(starts[bounds[1:]] - self.begin - 1, 0)
-        item = np.repeat(np.arange(len(items)), np.diff(bounds))
-        order = np.argsort(self.words.seeds, kind="stable")
-        order = order[self.words.seeds[order] > 0]
-        self.seeds = self.words.seeds[order]
-        self.seed_item = item[order]
-        self.seed_offset = (starts[:-1] - self.begin[item])[order]
-        rng = np.random.default_rng(seed)
-        self.walks = rng.integers(0, 2, (walks, 2 * int(self.length.max(initial=1)), 256))
-        # Sampled places as parts of twice the item's length, the steps a walk takes.
-        self.sample = rng.random((repetitions, places))
-        self.embedded = [embed(self.words.data, self.begin, self.length, walk)
-                         for walk in self.walks]
-
-    def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, item, start) of the item-sized windows that a seed suggests."""
-        low = np.searchsorted(self.seeds, words.seeds, "left")
-        count = np.searchsorted(self.seeds, words.seeds, "right") - low
-        at = np.repeat(np.arange(len(count)), count)
-        entry = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count) + low[at]
-        text = np.searchsorted(words.bounds, at, "right") - 1
-        start = np.maximum(words.starts[at] - self.seed_offset[entry],
-                           words.starts[words.bounds[text]])
-        start = words.starts[np.searchsorted(words.starts, start + 1) - 1]  # a word's start
-        found = np.unique(np.stack([text, self.seed_item[entry], start]), axis=1)
-        return found[0], found[1], found[2]
+        self.most = np.floor(most_edits * self.length).astype(np.int64)
+        parts, seeds, chains = [], [], []
+        for i in np.flatnonzero(self.length):
+            length, n_parts = int(self.length[i]), -(-int(self.length[i]) // PART)
+            most = int(self.most[i]) // n_parts
+            n_seeds = most // 2 + 1
+            for k in range(n_parts):
+                low, high = (length * x // n_parts for x in (k, k + 1))
+                size = min(SEED, (high - low) // n_seeds)
+                cuts = [(high - low) * x // n_seeds for x in range(n_seeds + 1)]
+                for x in range(n_seeds):
+                    seeds.append((len(parts), cuts[x], size))
+                    end = min(x + 3, n_seeds)
+                    chains.append((len(parts), cuts[x], min(cuts[end], cuts[x] + 32),
+                                   2 * (end - x) - 1))
+                parts.append((i, low, high - low, most))
+        self.parts = np.array(parts, np.int64).reshape(-1, 4)
+        self.seeds = np.array(seeds, np.int64).reshape(-1, 3)
+        self.chains = np.array(chains, np.int64).reshape(-1, 4)
+        self._fill_table()
+        # Places of each letter in each part, which ends at the highest bit; the
+        # bits below it match any letter.
+        self.places = np.zeros((len(parts), 256), np.uint64)
+        for row, (i, low, size, _) in zip(self.places, self.parts):
+            row[:] = (1 << PART - size) - 1
+            at = self.begin[i] + low
+            for bit, letter in enumerate(self.words.data[at:at + size], PART - size):
+                row[letter] |= np.uint64(1 << bit)
+
+    def _fill_table(self) -> None:
+        part, offset, size = self.seeds.T
+        item, low = self.parts[part, 0], self.parts[part, 1]
+        letters = _packed(self.words.data)
+        at = self.begin[item] + low + offset
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        self.sizes = [*map(int, np.unique(size))]
+        for n in self.sizes:
+            own = np.flatnonzero(size == n)
+            cut = [_shortened(letters[at[own]], letters[at[own] + 1], n, out) for out in range(n)]
+            # Another letter; one left out of the text; one put into it.
+            for there, here in {*((k, k) for k in range(n)), *((n - 1, k) for k in range(n)),
+                                *((k, n - 1) for k in range(n))}:
+                keys.append(cut[here] | _tag(n, there))
+                owners.append(own)
+        key, owner = np.concatenate(keys), np.concatenate(owners)
+        bits = min(max(len(key) * 64, 1 << 16).bit_length(), 26)
+        self.shift = np.uint64(64 - bits)
+        slot = self._slot(key)
+        order = np.argsort(slot, kind="stable")
+        self.owner = owner[order]
+        distinct, first = np.unique(slot[order], return_index=True)
+        self.bounds = np.append(first, len(key))
+        self.known = np.zeros(1 << bits, bool)
+        self.known[distinct] = True
+        self.group = np.zeros(1 << bits, np.int32)
+        self.group[distinct] = np.arange(len(distinct))
+
+    def _slot(self, key: np.ndarray) -> np.ndarray:
+        return ((key * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def seeded(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, seed) wherever a seed stands with one edit at most."""
+        places, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for begin in range(0, len(letters) - 1, 1 << 15):
+            here, next_ = (letters[begin + k:min(begin + (1 << 15), len(letters) - 1) + k]
+                           for k in (0, 1))
+            some = []
+            for size in self.sizes:
+                for out in range(size):
+                    key = _shortened(here, next_, size, out) | _tag(size, out)
+                    slot = self._slot(key)
+                    at = np.flatnonzero(self.known[slot])
+                    group = self.group[slot[at]]
+                    low = self.bounds[group]
+                    count = self.bounds[group + 1] - low
+                    entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(
+                        count.sum())
+                    some.append(np.repeat(at, count) * len(self.seeds) + self.owner[entry])
+            if some:
+                place, seed = np.divmod(np.unique(np.concatenate(some)), max(len(self.seeds), 1))
+                places.append(place + begin)
+                seeds.append(seed)
+        return np.concatenate(places), np.concatenate(seeds)
+
+    def chained(self, padded: np.ndarray, place: np.ndarray, seed: np.ndarray) -> np.ndarray:
+        """Whether the letters from each seed on, up to two seeds further, have
+        fewer than two edits a seed.  If all seeds of a part together do, so does
+        every such run from at least one of them."""
+        part, begin, end, most = self.chains[seed].T
+        size = end - begin
+        row, left = part * 256, (self.parts[part, 2] - end).astype(np.uint64)
+        places, fill = self.places.ravel(), ((1 << 32 - size) - 1).astype(np.uint32)
+
+        def match(step: int) -> np.ndarray:
+            letter = places[row + padded[place + step]]
+            return ((letter << left) >> np.uint64(32)).astype(np.uint32) | fill
+
+        return nearest(match, size, int((size + most).max(initial=0)), np.uint32) <= most
+
+    def near(self, padded: np.ndarray, place: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """Whether each part stands about ``place`` with its share of edits at most."""
+        size, most = self.parts[part, 2], self.parts[part, 3]
+        at, row, places = np.maximum(place - most, 0), part * 256, self.places.ravel()
+        return nearest(lambda step: places[row + padded[at + step]], size,
+                       int((size + 2 * most).max(initial=0)), np.uint64) <= most
 
     def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """(text, item, edit distance) of each item that a text contains."""
-        text, item, start = self.windows(words)
-        similar = np.zeros(len(text), bool)
-        for k in range(0, len(text), 20_000):
-            part = slice(k, k + 20_000)
-            steps = 2 * self.length[item[part]]
-            for walk, embedded in zip(self.walks, self.embedded):
-                own = embed(words.data, start[part], self.length[item[part]], walk)
-                same = own == embedded[:, item[part]]
-                for places in self.sample:
-                    at = (places[:, None] * steps).astype(np.int64)
-                    similar[part] |= np.take_along_axis(same, at, axis=0).all(axis=0)
-        # Seeds of one passage suggest windows that overlap: verify them as one stretch.
-        text, item, start = text[similar], item[similar], start[similar]
-        most = self.most_edits * self.length[item]
-        slack = np.ceil(most).astype(np.int64)
-        low = np.maximum(words.starts[words.bounds[text]], start - slack)
-        high = np.minimum(words.starts[words.bounds[text + 1]], start + self.length[item] + slack)
+        letters = _packed(words.data)
+        place, seed = self.seeded(letters)
+        padded = np.concatenate([np.zeros(PART, np.uint8), words.data,
+                                 np.zeros(3 * PART, np.uint8)])
+        near = np.zeros(len(place), bool)
+        for k in range(0, len(place), 8192):
+            some = slice(k, k + 8192)
+            near[some] = self.chained(padded, place[some] + PART, seed[some])
+        place, seed = place[near], seed[near]
+        part = self.seeds[seed, 0]
+        place -= self.seeds[seed, 1]
+        near = np.zeros(len(place), bool)
+        for k in range(0, len(place), 8192):
+            some = slice(k, k + 8192)
+            near[some] = self.near(padded, place[some] + PART, part[some])
+        # Places of one passage suggest stretches that overlap: verify them as one.
+        seed, place, part = seed[near], place[near], part[near]
+        item, ends = self.parts[part, 0], words.starts[words.bounds]
+        text = np.searchsorted(ends, place + self.seeds[seed, 1], "right") - 1
+        start = place - self.parts[part, 1]
+        order = np.lexsort((start, item, text))
+        text, item, start = text[order], item[order], start[order]
+        most = self.most[item]
+        low = np.maximum(ends[text], start - 2 * most)
+        high = np.minimum(ends[text + 1], start + self.length[item] + 2 * most)
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
         first = np.flatnonzero(new)

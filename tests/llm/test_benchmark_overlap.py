@@ -6,8 +6,8 @@ import random
 
 import pyarrow as pa
 
-from arena_analytics.llm.benchmark_overlap import (contaminated_documents, edit_distance_within,
-                                                   find_items, normalise)
+from arena_analytics.llm.benchmark_overlap import (Benchmark, contaminated_documents,
+                                                   edit_distance_within, find_items, normalise)
 from arena_analytics.llm.text_arrays import character_classes
 
 
@@ -87,3 +87,23 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_items(docs, none).collect() == []
     assert find_items(docs.where("false"), none).collect() == []
+
+
+def test_finds_every_copy_up_to_the_edit_bound():
+    rng = random.Random(4)
+    items = [" ".join(word(rng) for _ in range(rng.randint(8, 40))) for _ in range(100)]
+    items += [" ".join(rng.choices("0123456789", k=k)) for k in (8, 12, 30, 60)]
+    known = Benchmark([*enumerate(items)], 0.2)
+    for share in (0, 0.1, 0.15, 0.19, 0.2):
+        for spread in (False, True):
+            copies = []
+            for item in items:
+                letters, n = [*item], int(share * len(item))
+                places = ([k * len(item) // n for k in range(n)] if spread
+                          else rng.sample(range(len(item)), n))
+                for k in places:
+                    if letters[k] != " ":  # another letter, none, or one more
+                        letters[k] = rng.choice(["z", "", letters[k] + "z"])
+                copies.append(f"{word(rng)} {''.join(letters)} {word(rng)}")
+            found = known.search(normalise(pa.array(copies), character_classes()))
+            assert {(k, k) for k in range(len(items))} <= {(t, i) for t, i, _ in found}
