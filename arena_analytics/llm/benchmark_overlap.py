@@ -11,10 +11,13 @@ misses no copy within the edit bound, by the pigeonhole principle:
 3. Wherever a seed is found, its part is compared with the text around it, for
    many places at once, by the bit-vector form of the dynamic programme.
 4. Where the part is near enough, the exact edit distance of the item decides.
+
+Short items say too little for that and are looked for as they are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -34,6 +37,9 @@ from arena_analytics.llm.text_arrays import (LETTER, NUMBER, byte_classes, chara
 
 SEED = 8  # letters; shorter only for items of fewer than 40
 PART = 64
+# Scripts written without blanks: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff]")
 RESULT = "item_id long, distance int, item_length int"
 
 
@@ -134,7 +140,8 @@ def nearest(match: Callable[[int], np.ndarray], size: np.ndarray, steps: int, ki
 class Benchmark:
     """Items, and the table of their seeds."""
 
-    def __init__(self, items: list[tuple[int, str]], most_edits: float):
+    def __init__(self, items: list[tuple[int, str]], most_edits: float, min_words: int = 8,
+                 min_bytes: int = 40):
         self.ids = np.array([i for i, _ in items], np.int64)
         self.words = normalise(pa.array([text for _, text in items], pa.string()),
                                character_classes())
@@ -142,8 +149,12 @@ class Benchmark:
         self.begin = starts[bounds[:-1]]
         self.length = np.maximum(starts[bounds[1:]] - self.begin - 1, 0)
         self.most = np.floor(most_edits * self.length).astype(np.int64)
-        parts, seeds, chains = [], [], []
+        edited = (np.diff(bounds) >= min_words) | (self.length >= min_bytes)
+        parts, seeds, chains, self.exact = [], [], [], {}
         for i in np.flatnonzero(self.length):
+            if not edited[i]:
+                self._add_exact(i)
+                continue
             length, n_parts = int(self.length[i]), -(-int(self.length[i]) // PART)
             most = int(self.most[i]) // n_parts
             n_seeds = most // 2 + 1
@@ -170,6 +181,16 @@ class Benchmark:
             for bit, letter in enumerate(self.words.data[at:at + size], PART - size):
                 row[letter] |= np.uint64(1 << bit)
 
+    def _add_exact(self, i: int) -> None:
+        """Short items must begin and end with a word, where the script has words."""
+        item = self.words.data[self.begin[i]:self.begin[i] + self.length[i]].tobytes()
+        text = item.decode()
+        before, after = (b"" if UNSPACED.match(c) else b" " for c in (text[0], text[-1]))
+        pattern = before + item + after
+        head = pattern[:8]
+        self.exact.setdefault(len(head), {}).setdefault(
+            int.from_bytes(head, "little"), []).append((i, len(before), pattern))
+
     def _fill_table(self) -> None:
         part, offset, size = self.seeds.T
         item, low = self.parts[part, 0], self.parts[part, 1]
@@ -250,6 +271,7 @@ class Benchmark:
     def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """(text, item, edit distance) of each item that a text contains."""
         letters = _packed(words.data)
+        yield from self._search_exact(words)
         place, seed = self.seeded(letters)
         padded = np.concatenate([np.zeros(PART, np.uint8), words.data,
                                  np.zeros(3 * PART, np.uint8)])
@@ -290,26 +312,44 @@ class Benchmark:
         for (t, i), distance in best.items():
             yield t, i, distance
 
-
-def _blocks(benchmark: DataFrame, min_words: int, block_bytes: int,
-            ) -> Iterator[list[tuple[int, str]]]:
+    def _search_exact(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        if not self.exact:
+            return
+        data = np.append(np.frombuffer(b" ", np.uint8), words.data)
+        letters, whole = _packed(data), data.tobytes()
+        ends, found = words.starts[words.bounds] + 1, set()
+        for size, heads in self.exact.items():
+            key = letters & _low(size)
+            for at in np.flatnonzero(np.isin(key, np.array([*heads], np.uint64))).tolist():
+                for i, before, pattern in heads[int(key[at])]:
+                    if whole.startswith(pattern, at):
+                        text = np.searchsorted(ends, at + before, "right") - 1
+                        if at + before + self.length[i] <= ends[text + 1]:
+                            found.add((int(text), int(i)))
+        for text, i in found:
+            yield text, i, 0
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of about ``block_bytes``, by a hash of each."""
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield [(r.item_id, r.text) for r in part.collect() if len(r.text.split()) >= min_words]
+        yield [(r.item_id, r.text) for r in part.collect()]
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
-               min_words: int = 8, block_bytes: int = 4 << 20) -> DataFrame:
+               min_words: int = 8, min_bytes: int = 40,
+               block_bytes: int = 4 << 20) -> DataFrame:
     """Every document that contains a benchmark item, with the item.
 
     Returns the columns of ``docs`` but ``text``, then ``item_id``, the edit
     ``distance`` of the nearest match and the ``item_length`` in bytes of
-    normalised text.  Items of fewer than ``min_words`` words say nothing about
-    a document and match none; NULL texts contain nothing and are in nothing.
+    normalised text.  Items of fewer than ``min_words`` words and ``min_bytes``
+    bytes match only as they are, as whole words; one without letters and digits
+    matches nothing, and NULL texts contain nothing and are in nothing.
     The items are sent to the tasks in blocks of about ``block_bytes``, with a
     scan of the documents for each, so a benchmark of any size will do.
     """
@@ -322,7 +362,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
             if not rows:
                 return
             table = character_classes()
-            known = Benchmark(rows, most_edits)
+            known = Benchmark(rows, most_edits, min_words, min_bytes)
             for batch in slices(batches):
                 found = [*known.search(normalise(batch.column("text"), table))]
                 text, item, distance = np.array(found, np.int64).reshape(-1, 3).T
@@ -333,18 +373,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
         return search
 
     parts = [docs.select(*kept, "text").mapInArrow(searcher(rows), result)
-             for rows in _blocks(benchmark, min_words, block_bytes)]
+             for rows in _blocks(benchmark, block_bytes)]
     return reduce(DataFrame.unionByName, parts)
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
-                  min_words: int = 8, block_bytes: int = 4 << 20) -> DataFrame:
+                  min_words: int = 8, min_bytes: int = 40,
+                  block_bytes: int = 4 << 20) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item."""
 
     def sieve(rows):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = character_classes()
-            known = Benchmark(rows, most_edits)
+            known = Benchmark(rows, most_edits, min_words, min_bytes)
             for batch in slices(batches):
                 clean = np.ones(batch.num_rows, bool)
                 for text, _, _ in known.search(normalise(batch.column("text"), table)):
@@ -352,7 +393,7 @@ def without_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2
                 yield batch.filter(pa.array(clean))
         return keep
 
-    for rows in _blocks(benchmark, min_words, block_bytes):
+    for rows in _blocks(benchmark, block_bytes):
         if rows:
             docs = docs.mapInArrow(sieve(rows), docs.schema)
     return docs

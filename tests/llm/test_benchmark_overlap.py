@@ -107,3 +107,15 @@ def test_finds_every_copy_up_to_the_edit_bound():
                 copies.append(f"{word(rng)} {''.join(letters)} {word(rng)}")
             found = known.search(normalise(pa.array(copies), character_classes()))
             assert {(k, k) for k in range(len(items))} <= {(t, i) for t, i, _ in found}
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    long = "春天的时候河边的柳树都发芽了孩子们在草地上放风筝老人坐在长椅上晒太阳"
+    items = [(1, "Who wrote Hamlet?"), (2, long), (3, "河边有什么"), (4, "42"), (5, "?!")]
+    texts = [(1, "So: who wrote Hamlet"), (2, "who wrote hamlets"), (3, f"今天{long}真好"),
+             (4, f"今天{long.replace('孩子', '大人')}真好"), (5, "请问河边有什么东西"), (6, "is 42."),
+             (7, "1421"), (8, "who wrote"), (9, "hamlet")]
+    found = find_items(spark.createDataFrame(texts, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 2), (5, 3), (6, 4)}
+    assert {r.doc_id for r in found if r.distance} == {4}
