@@ -154,14 +154,20 @@ def count_words(labelled: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def text_sample(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the rows, chosen by a hash of the text, with the
+    ``place`` of each in the sample, from 0 to 1."""
+    share = min(1, most / max(rows.count(), 1))
+    place = (F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5) / share
+    return rows.withColumn("place", place).where("place <= 1")
+
+
 def fit_languages(labelled: DataFrame, model_file: str, max_documents: int = 4000,
                   ) -> PieceModel | None:
     """Fit on a sample of about ``max_documents`` rows with a text and a ``lang``,
     chosen by a hash of the text; None if there is no such row."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    part = int(1e6 * min(1, max_documents / max(labelled.count(), 1)))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part)
-    counts = count_words(sample).orderBy("lang", "word").toPandas()
+    counts = count_words(text_sample(labelled, max_documents)).orderBy("lang", "word").toPandas()
     if counts.empty:
         return None
     languages, words = sorted(set(counts["lang"])), sorted(set(counts["word"]))

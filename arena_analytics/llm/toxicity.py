@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arena_analytics.llm.language import held_out, text_words
+from arena_analytics.llm.language import held_out, text_sample, text_words
 from arena_analytics.llm.tables import read_table
 from arena_analytics.llm.text_arrays import (LETTER, NUMBER, byte_classes, character_classes,
                                              flatten, slices, sums_between)
@@ -139,9 +139,7 @@ class ToxicityModel:
         the trees, the rest the calibration."""
         labelled = labelled.where("toxic IN (0, 1)").select(
             F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-        part = int(1e6 * min(1, max_documents / max(labelled.count(), 1)))
-        place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-        sample = materialize(labelled.where(place < part).withColumn("place", place / part))
+        sample = materialize(text_sample(labelled, max_documents))
         self.lexicon = learn_lexicon(sample.where("place < 0.5").drop("place"))
         self.vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
         rest = materialize(self.vector.transform(with_features(

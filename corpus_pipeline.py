@@ -18,8 +18,11 @@ from arena_analytics.session import fresh_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages, with ``lang`` as identified.
-    Texts without letters, or with no language as likely as not, go."""
+    Texts without letters, or with no language as likely as not, go.  Where no
+    document has a language to learn from, all stay as they are."""
     model = language.fit_languages(docs, default_tokenizer("piece_bpe_32k.model"))
+    if model is None:
+        return docs
     found = language.identify(docs, model).where(
         (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5))
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)

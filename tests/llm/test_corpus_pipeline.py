@@ -42,3 +42,10 @@ def test_stages(spark, tmp_path):
     tokenizer = Tokenizer.from_str(read_definition(default_tokenizer("byte_bpe_50k.json")))
     found = {r.doc_id: r.ids for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert found == {i: tokenizer.encode(t).ids for i, t in texts.items()}
+
+
+def test_documents_stay_where_no_language_is_given(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "the and of", None), (2, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert sorted(kept.collect()) == sorted(docs.collect())

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from arena_analytics.llm.language import (START, PieceModel, document_languages, fit_languages,
-                                          identify)
+                                          identify, text_sample)
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -69,3 +69,12 @@ def test_empty(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert fit_languages(docs, FILE) is None
     assert identify(docs, None).collect() == []
+
+
+def test_a_small_share_of_many_rows_is_a_sample(spark):
+    rows = spark.range(20_000_000).selectExpr("concat('text ', id) AS text", "'en' AS lang")
+    sample = text_sample(rows, 15).collect()
+    assert 5 <= len(sample) <= 30
+    assert all(0 <= r.place <= 1 for r in sample)
+    assert fit_languages(rows, FILE, max_documents=15).languages == ["en"]
+    assert text_sample(rows.limit(50), 100).count() == 50
