@@ -10,30 +10,46 @@ across block borders, so documents of any length are counted whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 18
 
 
+def storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    scheme, colon, rest = path.partition(":/")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem(), "/" + (rest if colon else path).lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
 def read_flat_files(spark: SparkSession, path: str, id_bytes: int = 4) -> DataFrame:
-    """Blocks of raw little-endian token files of up to 2 GB each."""
+    """Blocks of raw little-endian token files of any size.  Only the files'
+    lengths are listed; each task reads its own blocks from shared storage."""
+    size = BLOCK_IDS * id_bytes
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = BLOCK_IDS * id_bytes
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch.column(0), batch.column(1)):
-                whole = memoryview(content.as_buffer())
-                for at in range(0, len(whole), size):
+            for file, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                system, place = storage(file)
+                with system.open_input_file(place) as source:
+                    source.seek(block * size)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([file.as_py()]), pa.array([at // size]),
-                         pa.array([bytes(whole[at:at + size])])], ["file", "block", "ids"])
+                        [pa.array([file]), pa.array([block]), pa.array([source.read(size)])],
+                        ["file", "block", "ids"])
 
-    return (spark.read.format("binaryFile").load(path).select("path", "content")
-            .mapInArrow(cut, "file string, block long, ids binary"))
+    n_blocks = F.greatest(F.ceil(F.col("length") / size), F.lit(1))
+    return (spark.read.format("binaryFile").load(path)
+            .select(F.col("path").alias("file"),
+                    F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("block"))
+            .repartition("file", "block")
+            .mapInArrow(read, "file string, block long, ids binary"))
 
 
 def count_separated(blocks: DataFrame, end_id: int, id_bytes: int = 4) -> DataFrame:

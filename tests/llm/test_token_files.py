@@ -93,3 +93,16 @@ def test_raw_files(spark, tmp_path):
     (tmp_path / "b.bin").write_bytes(b"")
     found = count_separated(read_flat_files(spark, str(tmp_path), 2), 49, 2).orderBy("document")
     assert [tuple(r)[1:] for r in found.collect()] == brute_force(ids.tolist(), 49)
+
+
+def test_flat_file_above_two_gigabytes(spark, tmp_path):
+    with open(tmp_path / "one file.bin", "wb") as file:  # a hole of zeros takes no room on disk
+        file.truncate((2 << 30) + 4096)
+        for place in (100, 2 << 30):
+            file.seek(place)
+            file.write(np.array([9], "<u4").tobytes())
+    found = count_separated(read_flat_files(spark, str(tmp_path)), 9).orderBy("document").collect()
+    ends = [25, 1 << 29, (1 << 29) + 1024]
+    assert [tuple(r)[1:] for r in found] == [
+        (0, 0, ends[0], True), (1, ends[0] + 1, ends[1] - ends[0] - 1, True),
+        (2, ends[1] + 1, ends[2] - ends[1] - 1, False)]
