@@ -351,7 +351,7 @@ def recent_team_form(fact: DataFrame, n: int = 5) -> DataFrame:
     # Read twice (match starts and the team-match aggregate): computed once.
     fact = materialize(fact.select(*TEAM_MATCH_INPUT, "match_start"))
     starts = fact.groupBy("match_id").agg(F.min("match_start").alias("first_start"))
-    tms = team_match_table(fact).join(starts, "match_id")
+    tms = team_matches_without_week(fact).join(starts, "match_id")
     last = Q.top_n(tms, ["fk_team"], Q.desc(["first_start", "match_id"]), n)
     g = last.groupBy("fk_team").agg(
         F.count(F.lit(1)).alias("matches"), F.count_if(F.col("match_win")).alias("wins"),
