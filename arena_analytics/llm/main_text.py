@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from arena_analytics.llm.page_markup import Block, blocks
 from arena_analytics.llm.tables import read_table
 from arena_analytics.llm.text_arrays import slices
-from arena_analytics.session import materialize
+from arena_analytics.session import fresh_dir, materialize
 
 # A path must hold this part of the text, and of the titles, to win.
 TEXT_PART = 0.6
@@ -109,8 +109,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    # Spark broadcasts the hosts' paths only where their measured size allows it.
-    return pages.join(agreed_paths(pages), "host", "left").select(
+    # From a written table Spark knows the size of the hosts' paths: it broadcasts
+    # them where its limit allows, and else joins by host and splits large ones.
+    path = fresh_dir(pages.sparkSession, "agreed-paths")
+    agreed_paths(pages).write.parquet(path)
+    return pages.join(pages.sparkSession.read.parquet(path), "host", "left").select(
         "page_id", "url", "html", "agreed").mapInArrow(
         _extract, f"page_id {kind}, url string, text string, n_chars long")
 
