@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .sequence import join_null_safe
+from .sequence import join_null_safe, positions
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -97,3 +97,27 @@ def _scan_whole_keys(timed: DataFrame, keys: Sequence[str], lcols: Sequence[str]
     found = scanned.where(F.col("_side") == 1).select("_l.*", "_v")
     return found.unionByName(untimed).select(*lcols, *[F.col(f"_v.{v}").alias(v)
                                                        for v in values])
+
+
+def totals_before(events: DataFrame, asks: DataFrame, keys: Sequence[str], time: str,
+                  values: Sequence[str], block_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """For each distinct (``keys``, ``time``) of ``asks``: the sums of ``values``
+    over the events with equal keys (NULL equal to NULL) and a strictly earlier
+    time, 0 where there are none.
+
+    Events of one time are added up first.  Events and asks then form one
+    sequence per key, whose running sums are carried over time blocks, so a key
+    with a large share of all events is spread over many tasks.  Rows without a
+    time are ignored.
+    """
+    summed = events.where(F.col(time).isNotNull()).groupBy(*keys, time).agg(
+        *[F.sum(v).alias(f"_in_{v}") for v in values]).withColumn("_event", F.lit(1))
+    asked = asks.where(F.col(time).isNotNull()).select(*keys, time).distinct().select(
+        "*", *[F.lit(None).cast(summed.schema[f"_in_{v}"].dataType).alias(f"_in_{v}")
+               for v in values], F.lit(0).alias("_event"))
+    # Of rows with equal times the asks come first.
+    sums = positions(asked.unionByName(summed), keys, [time, "_event"],
+                     [F.floor(F.unix_micros(time) / block_micros)],
+                     sums={f"_sum_{v}": F.col(f"_in_{v}") for v in values})
+    return sums.where("_event = 0").select(
+        *keys, time, *[F.col(f"_sum_{v}").alias(v) for v in values])
