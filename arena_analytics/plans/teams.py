@@ -153,18 +153,20 @@ def team_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spells(_fact(spark, source_dir))
 
 
-TEAM_HISTORY_SQL = with_fact("""
+SPELLS_CTE = """
 , o AS (SELECT fk_player, fk_team, match_id, match_start,
                row_number() OVER w AS pos,
                CASE WHEN lag(fk_team) OVER w IS DISTINCT FROM fk_team THEN 1 ELSE 0 END AS st
         FROM fact_ext WHERE fk_team IS NOT NULL
         WINDOW w AS (PARTITION BY fk_player ORDER BY match_start NULLS FIRST, match_id,
                      match_map_id, stat_id)),
-s AS (SELECT *, sum(st) OVER (PARTITION BY fk_player ORDER BY pos) AS spell FROM o)
-SELECT fk_player, CAST(spell AS BIGINT) AS spell, fk_team, count(*) AS maps,
+s AS (SELECT *, sum(st) OVER (PARTITION BY fk_player ORDER BY pos) AS spell FROM o),
+spells AS (SELECT fk_player, CAST(spell AS BIGINT) AS spell, fk_team, count(*) AS maps,
        arg_min_null(match_id, pos) AS first_match_id, arg_min_null(match_start, pos) AS first_start,
        arg_max_null(match_id, pos) AS last_match_id, arg_max_null(match_start, pos) AS last_start
-FROM s GROUP BY fk_player, spell, fk_team""")
+FROM s GROUP BY fk_player, spell, fk_team)"""
+
+TEAM_HISTORY_SQL = with_fact(SPELLS_CTE + "\nSELECT * FROM spells")
 
 
 def rosters(fact: DataFrame) -> DataFrame:
@@ -384,6 +386,15 @@ FROM r WHERE rn <= 5 GROUP BY fk_team""")
 ELO_SCHEMA = "region string, team_id long, rating double, matches long"
 
 
+def rated_matches(sources: Sources) -> DataFrame:
+    """The decided in-scope matches of two different teams that have a date."""
+    return scoped_matches(sources).where(
+        F.col("team1_id").isNotNull() & F.col("team2_id").isNotNull()
+        & (F.col("team1_id") != F.col("team2_id")) & F.col("start_date").isNotNull()
+        & ((F.col("winning_team_id") == F.col("team1_id"))
+           | (F.col("winning_team_id") == F.col("team2_id"))))
+
+
 def elo_table(sources: Sources, k: float = 32.0, initial: float = 1500.0) -> DataFrame:
     """Replay decided in-scope matches in (start_date, id) order per region.
 
@@ -393,11 +404,7 @@ def elo_table(sources: Sources, k: float = 32.0, initial: float = 1500.0) -> Dat
     the ratings table (one entry per team) in memory; regions are spread over
     tasks by the hash partitioning.
     """
-    m = scoped_matches(sources).where(
-        F.col("team1_id").isNotNull() & F.col("team2_id").isNotNull()
-        & (F.col("team1_id") != F.col("team2_id")) & F.col("start_date").isNotNull()
-        & ((F.col("winning_team_id") == F.col("team1_id"))
-           | (F.col("winning_team_id") == F.col("team2_id"))))
+    m = rated_matches(sources)
     # An explicit partition count keeps regions on separate tasks (adaptive
     # coalescing would otherwise pack a small input into one).
     parallelism = sources["matches"].sparkSession.sparkContext.defaultParallelism

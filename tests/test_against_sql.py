@@ -9,11 +9,11 @@ import os
 import pytest
 
 import oracle
-from arena_analytics.plans import (players, pricing, quality, stages, teams, views,
+from arena_analytics.plans import (players, pricing, quality, stages, teammates, teams, views,
                                    warehouse)
 from arena_analytics.streaming import ingest
 
-MODULES = (stages, warehouse, quality, players, teams, pricing, views, ingest)
+MODULES = (stages, warehouse, quality, players, teams, teammates, pricing, views, ingest)
 JOBS = sorted(
     (m.__name__.rsplit(".", 1)[1], name)
     for m in MODULES for name in dir(m)
