@@ -164,3 +164,26 @@ def solve_block(pairs: pd.DataFrame) -> pd.DataFrame:
             break
     return pd.DataFrame({"region": pairs.region.iloc[0], "team_id": teams, "solved": rating,
                          "surplus": surplus, "firmness": firmness})
+
+
+def keep_last(n: int):
+    """applyInPandasWithState function: an account's totals and its last ``n`` rows
+    in map order, whenever they arrive.  ``start`` is in microseconds, NULL as the
+    least number; a missing score is NaN."""
+    order = ["start", "match_id", "match_map_id", "stat_id"]
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        maps, scored, total, *last = state.get if state.exists else (0, 0, 0.0, *[[]] * 5)
+        rows = list(zip(*last))
+        for frame in frames:
+            scores = frame["fantasy_score"].to_numpy(float, na_value=np.nan)
+            maps, scored = maps + len(frame), scored + int(np.isfinite(scores).sum())
+            total += float(np.nansum(scores))
+            rows += zip(*(frame[c].tolist() for c in order), scores.tolist())
+            rows = sorted(rows, key=lambda row: row[:4])[-n:]
+        values = (maps, scored, total, *map(list, zip(*rows)))
+        state.update(values)
+        yield pd.DataFrame([(*key, *values)], columns=[
+            "fk_player", "part", "maps", "scored", "total", *order, "score"])
+
+    return update

@@ -60,13 +60,18 @@ def read_stream(spark: SparkSession, path: str, table: str,
     return conform(reader.parquet(path), SOURCE_SCHEMAS[table], table)
 
 
-def kept_stat_rows(stats: DataFrame, sources: Sources) -> DataFrame:
-    """Stat rows (a stream or a table) enriched and filtered like the fact
-    under default options, with stage_id and week_number in place of fk_time."""
+def kept_rows(stats: DataFrame, sources: Sources) -> DataFrame:
+    """Stat rows (a stream or a table) enriched and filtered like the fact under
+    default options."""
     context = enrich.map_context(sources["match_map"], sources["matches"],
                                  sources["tournament_phase"], sources["tournament"])
-    rows = filters.apply_filters(enrich.enrich_stats(stats, context), filters.fact_filters())
-    return rows.select(
+    return filters.apply_filters(enrich.enrich_stats(stats, context), filters.fact_filters())
+
+
+def kept_stat_rows(stats: DataFrame, sources: Sources) -> DataFrame:
+    """The kept rows with the streamed fact's columns: stage_id and week_number
+    take the place of fk_time."""
+    return kept_rows(stats, sources).select(
         F.col("id").alias("stat_id"), "match_map_id", F.col("person_id").alias("fk_player"),
         F.col("team_id").alias("fk_team"), "fk_opponent", F.col("map_id").alias("fk_map"),
         "fk_region", "fk_team_ban", "fk_opponent_ban", "role", "match_id",
@@ -75,7 +80,9 @@ def kept_stat_rows(stats: DataFrame, sources: Sources) -> DataFrame:
         "tournament_id")
 
 
-def _run(query_writer, checkpoint: str, available_now: bool = True):
+def run_stream(query_writer, checkpoint: str, available_now: bool = True):
+    """Start a stream on its checkpoint and wait until it has processed what is
+    there."""
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -93,7 +100,7 @@ def append_fact_stream(spark: SparkSession, stats_path: str, sources: Sources, s
     committed one."""
     stream = read_stream(spark, stats_path, "player_map_stats", max_files_per_trigger)
     rows = kept_stat_rows(stream, sources)
-    _run(rows.writeStream.format("parquet").outputMode("append")
+    run_stream(rows.writeStream.format("parquet").outputMode("append")
          .partitionBy("region", "tournament_id").option("path", sink), checkpoint)
 
 
@@ -123,7 +130,7 @@ def stream_fact_append(spark: SparkSession, source_dir: str, output_dir: str | N
     return read_fact_stream_table(spark, f"{out}/fact")
 
 
-def _versioned_sink(path: str):
+def versioned_sink(path: str):
     """foreachBatch writer: each batch's updated rows go to their own
     ``batch=<id>`` folder, overwritten if the batch is replayed."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -162,8 +169,8 @@ def stream_player_week_scores(spark: SparkSession, source_dir: str,
     stream = read_stream(spark, f"{source_dir}/player_map_stats.parquet", "player_map_stats",
                          max_files_per_trigger)
     totals = player_week_totals(kept_stat_rows(stream, Sources.files(spark, source_dir)))
-    _run(totals.writeStream.outputMode("update")
-         .foreachBatch(_versioned_sink(f"{out}/updates")), f"{out}/checkpoint")
+    run_stream(totals.writeStream.outputMode("update")
+         .foreachBatch(versioned_sink(f"{out}/updates")), f"{out}/checkpoint")
     return latest_versions(spark, f"{out}/updates", ["fk_player", "stage_id", "week_number"],
                            WEEK_SCORE_SCHEMA)
 
@@ -196,8 +203,8 @@ def stream_team_standings(spark: SparkSession, source_dir: str, output_dir: str
     stream = read_stream(spark, f"{source_dir}/match_map.parquet", "match_map",
                          max_files_per_trigger)
     table = standings(stream, Sources.files(spark, source_dir))
-    _run(table.writeStream.outputMode("update")
-         .foreachBatch(_versioned_sink(f"{out}/updates")), f"{out}/checkpoint")
+    run_stream(table.writeStream.outputMode("update")
+         .foreachBatch(versioned_sink(f"{out}/updates")), f"{out}/checkpoint")
     return latest_versions(spark, f"{out}/updates", ["tournament_id", "team_id"],
                            STANDINGS_SCHEMA)
 

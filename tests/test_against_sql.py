@@ -9,11 +9,12 @@ import os
 import pytest
 
 import oracle
-from arena_analytics.plans import (players, pricing, quality, stages, teammates, teams, views,
-                                   warehouse)
-from arena_analytics.streaming import ingest
+from arena_analytics.plans import (activity, players, pricing, quality, stages, teammates, teams,
+                                   views, warehouse)
+from arena_analytics.streaming import form_board, ingest
 
-MODULES = (stages, warehouse, quality, players, teams, teammates, pricing, views, ingest)
+MODULES = (stages, warehouse, quality, players, teams, teammates, pricing, views, activity,
+           ingest, form_board)
 JOBS = sorted(
     (m.__name__.rsplit(".", 1)[1], name)
     for m in MODULES for name in dir(m)
