@@ -186,19 +186,38 @@ def top_n(df: DataFrame, entity: Sequence[str], order_desc: Sequence[Column], n:
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
-def rank_desc(df: DataFrame, group: Sequence[str], value: str, out: str = "rank") -> DataFrame:
+def rank_desc(df: DataFrame, group: Sequence[str], value: str, out: str = "rank",
+              ranges: int = 0) -> DataFrame:
     """SQL ``rank()`` by ``value`` descending within ``group``: 1 + the number
     of rows of the group with a strictly higher value; NULL for NULL values.
 
     Ranks are computed on the histogram of distinct values per group, which
     is far smaller than the rows when groups are coarse (a region, a pool),
-    and joined back on (group, value).
+    and joined back on (group, value).  Where a group has too many distinct
+    values for one task, ``ranges`` cuts it into about so many ranges of values,
+    which are ranked apart, with the counts of the higher ones carried over.
     """
     df = materialize(df)  # read by the histogram and by the join back
     hist = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(
         F.count(F.lit(1)).alias("_cnt"))
-    higher = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = hist.select(*group, value, (F.coalesce(F.sum("_cnt").over(higher), F.lit(0))
-                                        + 1).cast("int").alias(out))
+    if ranges:
+        ranks = _higher_by_range(materialize(hist), group, value, ranges)
+    else:
+        higher = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(
+            Window.unboundedPreceding, -1)
+        ranks = hist.withColumn("_higher", F.coalesce(F.sum("_cnt").over(higher), F.lit(0)))
+    ranks = ranks.select(*group, value, (F.col("_higher") + 1).cast("int").alias(out))
     return join_null_safe(df, ranks, list(group) + [value], "left")
+
+
+def _higher_by_range(hist: DataFrame, group: Sequence[str], value: str, ranges: int) -> DataFrame:
+    """A histogram with the number of rows above each value, from ranges between
+    approximate quantiles.  Where they lie decides the tasks' sizes only."""
+    quantiles = [k / ranges for k in range(1, ranges)] or [0.5]
+    cuts = hist.groupBy(*group).agg(
+        F.percentile_approx(value, quantiles, 10 * ranges).alias("_cuts"))
+    above = F.size(F.filter("_cuts", lambda cut: cut > F.col(value)))
+    placed = join_null_safe(hist, cuts, group).select(
+        *hist.columns, above.alias("_range"), (-F.col(value)).alias("_down"))
+    summed = positions(placed, group, ["_down"], [F.col("_range")], sums={"_upto": F.col("_cnt")})
+    return summed.withColumn("_higher", F.col("_upto") - F.col("_cnt"))

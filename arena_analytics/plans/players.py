@@ -21,6 +21,8 @@ from .fact import FactBuild
 from .reference_sql import with_fact
 
 MAP_ORDER = ["match_start", "match_id", "match_map_id", "stat_id"]
+# A region or pool holds a fixed share of all players, so its ranks are split.
+RANK_RANGES = 100
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,7 +401,7 @@ def role_board(fact: DataFrame, min_maps: int = 10) -> DataFrame:
               .groupBy("region", "role", "fk_player")
               .agg(F.count(F.lit(1)).alias("maps"), _mean_score().alias("mean_score"))
               .where(F.col("maps") >= min_maps))
-    return Q.rank_desc(groups, ["region", "role"], "mean_score").select(
+    return Q.rank_desc(groups, ["region", "role"], "mean_score", ranges=RANK_RANGES).select(
         "region", "role", "fk_player", "maps", "mean_score", "rank")
 
 
@@ -523,7 +525,7 @@ def pools(fact: DataFrame) -> DataFrame:
               .groupBy("pool", "fk_player")
               .agg(F.sum("fantasy_score").alias("total_score"), F.count(F.lit(1)).alias("maps"))
               .where(F.col("total_score").isNotNull()))
-    return Q.rank_desc(totals, ["pool"], "total_score").select(
+    return Q.rank_desc(totals, ["pool"], "total_score", ranges=RANK_RANGES).select(
         "pool", "fk_player", "total_score", "maps", "rank")
 
 

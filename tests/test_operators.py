@@ -77,9 +77,10 @@ def test_runs_match_a_sequential_scan(data):
     pd.testing.assert_series_equal(g, w, check_names=False)
 
 
-def test_rank_desc_is_sql_rank(data, spark):
+@pytest.mark.parametrize("ranges", [0, 1, 5, 100])
+def test_rank_desc_is_sql_rank(data, spark, ranges):
     df, pdf = data
-    got = Q.rank_desc(df, ["e"], "v").select("e", "k", "v", "rank").toPandas()
+    got = Q.rank_desc(df, ["e"], "v", ranges=ranges).select("e", "k", "v", "rank").toPandas()
     want = pdf.copy()
     want["rank"] = want.groupby("e")["v"].rank(method="min", ascending=False)
     m = got.merge(want[["e", "k", "rank"]].drop_duplicates(), on=["e", "k"],
