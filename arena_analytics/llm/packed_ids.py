@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arena_analytics.llm.bpe import Encoder, Vocabulary, read_definition
-from arena_analytics.llm.library_words import LibraryWords
+from arena_analytics.llm.bpe import Encoder, read_definition
+from arena_analytics.llm.library_words import LibraryWords, special_tokens
 from arena_analytics.llm.tables import default_tokenizer, read_table
 from arena_analytics.llm.text_arrays import slices
 from arena_analytics.session import fresh_dir
@@ -70,9 +70,9 @@ def write_packed(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        vocabulary = Vocabulary(definition)
-        encoder = Encoder(LibraryWords(definition), vocabulary.special)
-        width = max(*vocabulary.bytes_of, end_id).bit_length()
+        special, largest = special_tokens(definition)
+        encoder = Encoder(LibraryWords(definition), special)
+        width = max(largest, end_id).bit_length()
         before = 0
         for batch in slices(batches):
             ids, offsets = encoder(batch.column("text"))
