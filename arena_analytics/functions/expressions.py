@@ -53,11 +53,6 @@ def is_team1(team_id: str | Column, team1_id: str | Column) -> Column:
     return col(team_id) == col(team1_id)
 
 
-def aligned(team_id, team1_id, when_team1, when_team2) -> Column:
-    """``when_team1`` for team 1 rows, ``when_team2`` for everything else."""
-    return F.when(is_team1(team_id, team1_id), col(when_team1)).otherwise(col(when_team2))
-
-
 def won(winner_id: str | Column, team_id: str | Column) -> Column:
     """Three-valued win flag: NULL when the winner or the team is NULL."""
     return col(winner_id) == col(team_id)

@@ -84,6 +84,13 @@ def numbered_dim_time(weeks: DataFrame) -> DataFrame:
         "fk_region")
 
 
+def phase_week_ids(dim_time_df: DataFrame) -> DataFrame:
+    """The ids of each phase's weeks as a map from week number (``week_ids``), keyed
+    by ``tournament_phase_id``.  A phase has a few dozen weeks."""
+    return dim_time_df.groupBy(F.col("stage_id").alias("tournament_phase_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("week_number", "id"))).alias("week_ids"))
+
+
 def attach_time_key(kept: DataFrame, dim_time_df: DataFrame) -> DataFrame:
     """Add fk_time by (phase, week); rows without a week get NULL."""
     keys = dim_time_df.select(F.col("id").alias("fk_time"), "stage_id", "week_number")

@@ -8,8 +8,10 @@ read, and the region and phase tests reach the parent tables' scans.
 The *extended fact* is the fact plus ``stat_id``, ``match_map_id``,
 ``match_start``, ``stage_id`` and ``week_number``: the fact alone cannot order
 a player's maps, which the form and history jobs need.  Its *kept rows* are the
-same without ``fk_time``.  The week id costs a pass that finds all weeks and a
-join on (phase, week), so jobs that do not use it start from the kept rows.
+same without ``fk_time``.  The week id costs a pass that finds all weeks, so jobs
+that do not use it start from the kept rows.  The ids reach the stat rows with
+their map's record, which holds those of its phase: stat rows are not shuffled a
+second time for them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
@@ -42,6 +44,22 @@ class FactOptions:
         return filters.fact_filters(self.regions, self.phase_types, self.complete_only)
 
 
+def _kept_columns() -> list[Column]:
+    """The extended fact's columns, but for the week id, of enriched rows."""
+    return [
+        F.col("person_id").alias("fk_player"), F.col("team_id").alias("fk_team"),
+        F.col("fk_opponent"), F.col("map_id").alias("fk_map"),
+        *map(F.col, ("fk_region", "fk_team_ban", "fk_opponent_ban", "role", "match_id")),
+        F.col("cached_fantasy_score").cast("double").alias("fantasy_score"),
+        *[F.col(c).cast("long").alias(name) for c, name in (
+            ("eliminations", "eliminations"), ("assists", "assists"), ("deaths", "deaths"),
+            ("damage_dealt", "damage"), ("healing_done", "healing"),
+            ("damage_mitigated", "mitigated"))],
+        *map(F.col, ("map_win", "match_win", "region", "tournament_id")),
+        F.col("id").alias("stat_id"), F.col("match_map_id"), F.col("match_start"),
+        F.col("tournament_phase_id").alias("stage_id"), F.col("week_number")]
+
+
 class FactBuild:
     """Lazily built enriched rows, filtered rows, dim_time and fact."""
 
@@ -61,6 +79,8 @@ class FactBuild:
         """A build over given filtered rows and a given week dimension."""
         other = cls(build.sources, build.options)
         other._cache.update(enriched=build.enriched, filtered=filtered, dim_time=weeks)
+        other._cache["extended_fact"] = D.attach_time_key(other.kept_rows, weeks).select(
+            *EXTENDED_COLUMNS)
         return other
 
     def use_dim_time(self, weeks: DataFrame) -> None:
@@ -74,15 +94,21 @@ class FactBuild:
             self._cache[key] = make()
         return self._cache[key]
 
+    @property
+    def maps(self) -> DataFrame:
+        """The record of every match map."""
+        s = self.sources
+        return self._memo("maps", lambda: enrich.map_records(
+            s["match_map"], s["matches"], s["tournament_phase"], s["tournament"]))
+
+    def _enriched(self, maps: DataFrame) -> DataFrame:
+        return enrich.enrich_stats(self.sources["player_map_stats"], maps,
+                                   self.options.region_ids)
+
     @property
     def enriched(self) -> DataFrame:
         """Every stat row with parent attributes and derived columns."""
-        s = self.sources
-        return self._memo("enriched", lambda: enrich.enrich_stats(
-            s["player_map_stats"],
-            enrich.map_context(s["match_map"], s["matches"], s["tournament_phase"],
-                               s["tournament"]),
-            self.options.region_ids))
+        return self._memo("enriched", lambda: self._enriched(self.maps))
 
     @property
     def filtered(self) -> DataFrame:
@@ -100,15 +126,12 @@ class FactBuild:
         per player, and only those pairs are joined to the map context.
         """
         def make():
-            s = self.sources
-            keys = (s["player_map_stats"].where(F.col("person_id").isNotNull())
+            keys = (self.sources["player_map_stats"].where(F.col("person_id").isNotNull())
                     .select("match_map_id", "match_start_date").distinct())
-            context = enrich.map_context(s["match_map"], s["matches"], s["tournament_phase"],
-                                         s["tournament"])
-            start = X.match_start("match_start_date", "m_start_date")
-            rows = keys.join(context, "match_map_id", "left").withColumns({
+            start = X.match_start("match_start_date", "match_date")
+            rows = keys.join(self.maps, "match_map_id", "left").withColumns({
                 "person_id": F.lit(0).cast("long"),
-                "week_number": X.week_number(start, "phase_start_date")})
+                "week_number": X.week_number(start, "phase_date")})
             kept = filters.apply_filters(rows, self.options.steps())
             return D.phase_weeks(kept, self.options.region_ids)
         return self._memo("weeks", make)
@@ -121,26 +144,17 @@ class FactBuild:
     @property
     def kept_rows(self) -> DataFrame:
         """The extended fact without its week id."""
-        def make():
-            return self.filtered.select(
-                F.col("person_id").alias("fk_player"), F.col("team_id").alias("fk_team"),
-                "fk_opponent", F.col("map_id").alias("fk_map"), "fk_region",
-                "fk_team_ban", "fk_opponent_ban", "role", "match_id",
-                F.col("cached_fantasy_score").cast("double").alias("fantasy_score"),
-                F.col("eliminations").cast("long"), F.col("assists").cast("long"),
-                F.col("deaths").cast("long"),
-                F.col("damage_dealt").cast("long").alias("damage"),
-                F.col("healing_done").cast("long").alias("healing"),
-                F.col("damage_mitigated").cast("long").alias("mitigated"),
-                "map_win", "match_win", "region", "tournament_id",
-                F.col("id").alias("stat_id"), "match_map_id", "match_start",
-                F.col("tournament_phase_id").alias("stage_id"), "week_number")
-        return self._memo("kept_rows", make)
+        return self._memo("kept_rows", lambda: self.filtered.select(*_kept_columns()))
 
     @property
     def extended_fact(self) -> DataFrame:
-        return self._memo("extended_fact", lambda: D.attach_time_key(
-            self.kept_rows, self.dim_time).select(*EXTENDED_COLUMNS))
+        def make():
+            maps = self.maps.join(D.phase_week_ids(self.dim_time), "tournament_phase_id", "left")
+            rows = filters.apply_filters(self._enriched(maps), self.options.steps())
+            return rows.select(
+                *_kept_columns(), F.try_element_at("week_ids", "week_number").alias("fk_time")
+            ).select(*EXTENDED_COLUMNS)
+        return self._memo("extended_fact", make)
 
     @property
     def fact(self) -> DataFrame:

@@ -37,9 +37,10 @@ enriched AS (
            AS fk_team_ban,
          CASE WHEN s.team_id = c.team1_id THEN c.team2_ban_id ELSE c.team1_ban_id END
            AS fk_opponent_ban,
-         s.match_start_date, c.m_start AS m_start_date, c.phase_start AS phase_start_date,
-         c.team1_id AS m_team1_id, c.team2_id AS m_team2_id, c.team1_ban_id, c.team2_ban_id,
-         c.mm_winner AS mm_winning_team_id, c.m_winner AS m_winning_team_id,
+         s.match_start_date, c.m_start AS match_date, c.phase_start AS phase_date,
+         c.team1_id AS first_team, c.team2_id AS second_team, c.team1_ban_id AS first_ban,
+         c.team2_ban_id AS second_ban,
+         c.mm_winner AS map_winner, c.m_winner AS match_winner,
          (c.mm_winner = s.team_id) AS map_win,
          (c.m_winner = s.team_id) AS match_win,
          CAST(CASE c.region WHEN 'NA' THEN 1 WHEN 'EMEA' THEN 2 WHEN 'korea' THEN 3 END

@@ -15,6 +15,7 @@ from ..operators import dimensions as D
 from ..operators import enrich, filters
 from ..session import fresh_dir
 from ..sources.readers import Sources, read_files
+from ..sources.schemas import SOURCE_SCHEMAS
 from .fact import FactBuild, FactOptions
 from .reference_sql import FACT_SELECT, with_enriched, with_fact
 from .warehouse import dimensions, read_output, rebalanced_fact, write_table
@@ -77,25 +78,21 @@ SCAN_GAME_HERO_SQL = "SELECT * FROM game_hero"
 # --------------------------------------------------------------------------
 # The four left joins, in the order stat rows meet their parents
 
-_MAP_COLS = ["match_id", "map_id", "team1_ban_id", "team2_ban_id", "mm_winning_team_id",
-             "complete"]
-_MATCH_COLS = ["tournament_phase_id", "m_team1_id", "m_team2_id", "m_winning_team_id",
-               "m_start_date"]
-_PHASE_COLS = ["tournament_id", "phase_type", "phase_name", "phase_start_date"]
+# Parent table, prefix of its columns, and the column that refers to it.
+_PARENTS = (("match_map", "map", "match_map_id"), ("matches", "fixture", "map_match_id"),
+            ("tournament_phase", "phase", "fixture_tournament_phase_id"),
+            ("tournament", "tournament", "phase_tournament_id"))
 
 
 def _joined(spark: SparkSession, source_dir: str, depth: int) -> DataFrame:
-    s = Sources.files(spark, source_dir)
-    stats = s["player_map_stats"]
-    df = stats.join(enrich.map_columns(s["match_map"]), "match_map_id", "left")
-    cols = list(stats.columns) + _MAP_COLS
-    steps = [(enrich.match_columns(s["matches"]), "match_id", _MATCH_COLS),
-             (enrich.phase_columns(s["tournament_phase"]), "tournament_phase_id", _PHASE_COLS),
-             (enrich.tournament_columns(s["tournament"]), "tournament_id", ["region"])]
-    for parent, key, added in steps[:depth - 1]:
-        df = df.join(parent, key, "left")
-        cols += added
-    return df.select(*cols)
+    """Stat rows with all columns of their first ``depth`` parents."""
+    sources = Sources.files(spark, source_dir)
+    rows = sources["player_map_stats"]
+    for table, prefix, key in _PARENTS[:depth]:
+        parent = sources[table].select(
+            *[F.col(c).alias(f"{prefix}_{c}") for c in sources[table].columns])
+        rows = rows.join(parent, rows[key] == parent[f"{prefix}_id"], "left")
+    return rows
 
 
 def join_match_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,24 +115,18 @@ def join_tournament(spark: SparkSession, source_dir: str) -> DataFrame:
     return _joined(spark, source_dir, 4)
 
 
-_STATS = ("s.id, s.match_map_id, s.person_id, s.team_id, s.role, s.eliminations, s.assists, "
-          "s.deaths, s.damage_dealt, s.healing_done, s.damage_mitigated, "
-          "s.cached_fantasy_score, s.match_start_date")
-_J1 = "FROM player_map_stats s LEFT JOIN match_map mm ON mm.id = s.match_map_id"
-_J1_COLS = ("mm.match_id, mm.map_id, mm.team1_ban_id, mm.team2_ban_id, "
-            "mm.winning_team_id AS mm_winning_team_id, mm.complete")
-_J2 = _J1 + " LEFT JOIN matches m ON m.id = mm.match_id"
-_J2_COLS = ("m.tournament_phase_id, m.team1_id AS m_team1_id, m.team2_id AS m_team2_id, "
-            "m.winning_team_id AS m_winning_team_id, m.start_date AS m_start_date")
-_J3 = _J2 + " LEFT JOIN tournament_phase tp ON tp.id = m.tournament_phase_id"
-_J3_COLS = ("tp.tournament_id, tp.type AS phase_type, tp.name AS phase_name, "
-            "tp.start_date AS phase_start_date")
-_J4 = _J3 + " LEFT JOIN tournament t ON t.id = tp.tournament_id"
+def _joined_sql(depth: int) -> str:
+    query = "SELECT * FROM player_map_stats"
+    for table, prefix, key in _PARENTS[:depth]:
+        columns = ", ".join(f"p.{c} AS {prefix}_{c}" for c in SOURCE_SCHEMAS[table].fieldNames())
+        query = f"SELECT r.*, {columns} FROM ({query}) r LEFT JOIN {table} p ON p.id = r.{key}"
+    return query
 
-JOIN_MATCH_MAP_SQL = f"SELECT {_STATS}, {_J1_COLS} {_J1}"
-JOIN_MATCH_SQL = f"SELECT {_STATS}, {_J1_COLS}, {_J2_COLS} {_J2}"
-JOIN_PHASE_SQL = f"SELECT {_STATS}, {_J1_COLS}, {_J2_COLS}, {_J3_COLS} {_J3}"
-JOIN_TOURNAMENT_SQL = f"SELECT {_STATS}, {_J1_COLS}, {_J2_COLS}, {_J3_COLS}, t.region {_J4}"
+
+JOIN_MATCH_MAP_SQL = _joined_sql(1)
+JOIN_MATCH_SQL = _joined_sql(2)
+JOIN_PHASE_SQL = _joined_sql(3)
+JOIN_TOURNAMENT_SQL = _joined_sql(4)
 
 
 # --------------------------------------------------------------------------
@@ -148,38 +139,39 @@ def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_start(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stat row's own date, else its match's."""
     return _enriched(spark, source_dir).select(
-        F.col("id").alias("stat_id"), "match_start_date", "m_start_date", "match_start")
+        F.col("id").alias("stat_id"), "match_start_date", "match_date", "match_start")
 
 
 def week_number(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole days from the phase start, floor-divided by 7, plus 1."""
     return _enriched(spark, source_dir).select(
-        F.col("id").alias("stat_id"), "match_start", "phase_start_date", "week_number")
+        F.col("id").alias("stat_id"), "match_start", "phase_date", "week_number")
 
 
 def ban_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team 1 and team 2 bans turned into the row's own and opponent's ban."""
     return _enriched(spark, source_dir).select(
-        F.col("id").alias("stat_id"), "team_id", "m_team1_id", "team1_ban_id", "team2_ban_id",
-        "fk_team_ban", "fk_opponent_ban")
+        F.col("id").alias("stat_id"), "team_id", "first_team", F.col("first.fk_team_ban").alias("first_ban"),
+        F.col("second.fk_team_ban").alias("second_ban"), "fk_team_ban", "fk_opponent_ban")
 
 
 def opponent(spark: SparkSession, source_dir: str) -> DataFrame:
     """The other team of the match (team 1 for anything not team 1)."""
     return _enriched(spark, source_dir).select(
-        F.col("id").alias("stat_id"), "team_id", "m_team1_id", "m_team2_id", "fk_opponent")
+        F.col("id").alias("stat_id"), "team_id", "first_team",
+        F.col("first.fk_opponent").alias("second_team"), "fk_opponent")
 
 
 def map_win(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the row's team won the map (NULL when either side is NULL)."""
     return _enriched(spark, source_dir).select(
-        F.col("id").alias("stat_id"), "team_id", "mm_winning_team_id", "map_win")
+        F.col("id").alias("stat_id"), "team_id", "map_winner", "map_win")
 
 
 def match_win(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the row's team won the match (NULL when either side is NULL)."""
     return _enriched(spark, source_dir).select(
-        F.col("id").alias("stat_id"), "team_id", "m_winning_team_id", "match_win")
+        F.col("id").alias("stat_id"), "team_id", "match_winner", "match_win")
 
 
 def region_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,19 +189,19 @@ def cast_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 MATCH_START_SQL = with_enriched(
-    "SELECT stat_id, match_start_date, m_start_date, match_start FROM enriched")
+    "SELECT stat_id, match_start_date, match_date, match_start FROM enriched")
 
 
 def _e(cols: str) -> str:
     return with_enriched(f"SELECT {cols} FROM enriched")
 
 
-WEEK_NUMBER_SQL = _e("stat_id, match_start, phase_start_date, week_number")
-BAN_ALIGNMENT_SQL = _e("stat_id, team_id, m_team1_id, team1_ban_id, team2_ban_id, fk_team_ban, "
+WEEK_NUMBER_SQL = _e("stat_id, match_start, phase_date, week_number")
+BAN_ALIGNMENT_SQL = _e("stat_id, team_id, first_team, first_ban, second_ban, fk_team_ban, "
                        "fk_opponent_ban")
-OPPONENT_SQL = _e("stat_id, team_id, m_team1_id, m_team2_id, fk_opponent")
-MAP_WIN_SQL = _e("stat_id, team_id, mm_winning_team_id, map_win")
-MATCH_WIN_SQL = _e("stat_id, team_id, m_winning_team_id, match_win")
+OPPONENT_SQL = _e("stat_id, team_id, first_team, second_team, fk_opponent")
+MAP_WIN_SQL = _e("stat_id, team_id, map_winner, map_win")
+MATCH_WIN_SQL = _e("stat_id, team_id, match_winner, match_win")
 REGION_KEY_SQL = _e("stat_id, region, fk_region")
 CAST_MEASURES_SQL = with_fact("""
 SELECT stat_id, fantasy_score, eliminations, assists, deaths, damage, healing, mitigated

@@ -63,9 +63,9 @@ def read_stream(spark: SparkSession, path: str, table: str,
 def kept_rows(stats: DataFrame, sources: Sources) -> DataFrame:
     """Stat rows (a stream or a table) enriched and filtered like the fact under
     default options."""
-    context = enrich.map_context(sources["match_map"], sources["matches"],
-                                 sources["tournament_phase"], sources["tournament"])
-    return filters.apply_filters(enrich.enrich_stats(stats, context), filters.fact_filters())
+    maps = enrich.map_records(sources["match_map"], sources["matches"],
+                              sources["tournament_phase"], sources["tournament"])
+    return filters.apply_filters(enrich.enrich_stats(stats, maps), filters.fact_filters())
 
 
 def kept_stat_rows(stats: DataFrame, sources: Sources) -> DataFrame:

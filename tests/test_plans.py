@@ -74,3 +74,18 @@ def test_jobs_without_weeks_shuffle_stat_rows_once(spark, test_data_dir):
             assert "fk_time" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_week_ids_cost_stat_rows_no_second_shuffle(spark, test_data_dir):
+    """With broadcasts off, the fact's rows cross the network by map only: week ids
+    come with the map's record."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        build = FactBuild.files(spark, _dir(test_data_dir))
+        build.use_dim_time(build.dim_time)
+        shuffles = [part for part in _plan(build.fact).split("\n\n")
+                    if "Exchange" in part and "damage_dealt" in part]
+        assert len(shuffles) == 1 and "hashpartitioning(match_map_id" in shuffles[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
