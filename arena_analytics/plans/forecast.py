@@ -82,10 +82,13 @@ def forecasts(fact: DataFrame, weeks: DataFrame) -> DataFrame:
         F.sum("fantasy_score").alias("score")).join(
         weeks.select("fk_time", "week_start"), "fk_time")
     known = earlier_totals(fact.drop("fk_time"), materialize(lines))
+    # Added up in a fixed order, so that the same input gives the same last digit.
+    parts = F.sort_array(F.collect_list(F.col("maps") * drawn_mean()))
     return known.where("n_player > 0").groupBy("fk_player", "fk_time").agg(
         F.max("n_player").alias("earlier_maps"),
         F.max(safe_ratio("total_player", "n_player")).alias("earlier_mean"),
-        (F.sum(F.col("maps") * drawn_mean()) / F.sum("maps")).alias("forecast"),
+        (F.aggregate(parts, F.lit(0.0), lambda total, part: total + part) / F.sum("maps"))
+        .alias("forecast"),
         safe_ratio(F.sum("score"), F.sum("scored")).alias("actual")).where("actual IS NOT NULL")
 
 

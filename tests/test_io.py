@@ -53,13 +53,15 @@ def test_dry_run_reports_the_build_and_writes_nothing(spark, test_data_dir):
     src = os.path.join(test_data_dir, "sf0.001")
     out = _scratch()
     built = {r.table_name: r.rows for r in warehouse.build_warehouse(spark, src, out).collect()}
-    folders = out, spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    files = lambda: sorted(f for folder in folders for f in glob.glob(f"{folder}/**", recursive=True))
-    before = files()
+    files = lambda folder: set(glob.glob(f"{folder}/**", recursive=True))
+    working = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before, checkpoints = files(out), files(working)
     dry = {r.table_name: (r.rows, r.partitions)
            for r in warehouse.warehouse_dry_run(spark, src).collect()}
     assert {k: v[0] for k, v in dry.items()} == built
-    assert files() == before
+    assert files(out) == before
+    # Spark may meanwhile clear checkpoints of earlier jobs, but none is added.
+    assert files(working) <= checkpoints
     fact = warehouse.read_output(spark, out, "fact_player_map_stats")
     assert dry["fact_player_map_stats"][1] == fact.select("region", "tournament_id").distinct().count()
 
