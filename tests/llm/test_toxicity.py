@@ -34,3 +34,12 @@ def test_nothing_to_learn_from(spark):
     assert [r.score for r in ToxicityModel(docs).score(docs).collect()] == [0.0]
     empty = docs.where("false")
     assert ToxicityModel(empty).score(empty).collect() == []
+
+
+def test_documents_with_columns_named_like_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "a text", 9, "x") for i in range(5)],
+                                 "doc_id long, text string, toxic int, score string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    assert [r.score for r in document_toxicity(spark, str(tmp_path)).collect()] == [0.0] * 5
