@@ -138,32 +138,23 @@ def _chance(ahead):
     return 1 / (1 + np.exp(-ahead))
 
 
-def solve_block(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Newton's method on the teams of one block.  Returned with the ratings is
-    how far each team was off before: its ``surplus`` of wins, and its ``firmness``,
-    the pull of the imaginary matches."""
-    teams, first, team = np.unique(pairs.team_id, return_index=True, return_inverse=True)
-    wins, rating = pairs.team_wins.to_numpy()[first] + 1.0, pairs.rating.to_numpy()[first]
-    inside = pairs.opponent_here.to_numpy()
-    rival = np.searchsorted(teams, pairs.opponent_id.where(inside, teams[0]))
-    against, n = pairs.against.to_numpy(), pairs.matches.to_numpy()
-    surplus = firmness = None
+def solve_region(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Newton's method on all teams of one region, from each team's matches and wins
+    against each opponent."""
+    teams, team = np.unique(pairs.team_id, return_inverse=True)
+    rival, n = np.searchsorted(teams, pairs.opponent_id), pairs.matches.to_numpy()
+    wins = np.bincount(team, pairs.wins) + 1.0
+    rating = np.zeros(len(teams))
     for _ in range(200):
-        chance = _chance(rating[team] - np.where(inside, rating[rival], against))
-        fixed = _chance(rating)
-        left = wins - np.bincount(team, n * chance) - 2 * fixed
-        pull = 2 * fixed * (1 - fixed)
-        if surplus is None:
-            surplus, firmness = left, pull
+        chance, fixed = _chance(rating[team] - rating[rival]), _chance(rating)
         slope = n * chance * (1 - chance)
-        matrix = np.diag(np.bincount(team, slope) + pull)
-        np.subtract.at(matrix, (team[inside], rival[inside]), slope[inside])
-        move = np.linalg.solve(matrix, left)
+        matrix = np.diag(np.bincount(team, slope) + 2 * fixed * (1 - fixed))
+        np.subtract.at(matrix, (team, rival), slope)
+        move = np.linalg.solve(matrix, wins - np.bincount(team, n * chance) - 2 * fixed)
         rating = rating + move / max(1.0, np.abs(move).max())
         if np.abs(move).max() < 1e-9:
             break
-    return pd.DataFrame({"region": pairs.region.iloc[0], "team_id": teams, "solved": rating,
-                         "surplus": surplus, "firmness": firmness})
+    return pd.DataFrame({"region": pairs.region.iloc[0], "team_id": teams, "rating": rating})
 
 
 def keep_last(n: int):

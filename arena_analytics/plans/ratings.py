@@ -5,31 +5,31 @@ The ratings are those for which each team's wins equal the sum of its chances.
 One imaginary win and loss against an opponent fixed at 1500 keep unbeaten teams
 finite and make the solution unique.
 
-Teams are dealt into blocks of bounded size, and each task solves one block with
-the ratings of all other teams held fixed.  A region of one block is solved at
-once.  The blocks of a larger one are solved again and again with each other's
-latest ratings, and its level as a whole is corrected in between, which single
-blocks would move only slowly.  Only distinct pairs of teams reach the tasks, so a
-team with most of the matches has no more rows than opponents.
+A region of bounded size is solved in one task.  Larger ones are solved together by
+Newton's method, with each correction found by conjugate gradients: a step is a join
+of the pairs of teams with one number per team, and the steps needed depend on how
+uneven the teams' schedules are, hardly on how many teams or separate leagues there
+are.  Only distinct pairs of teams are joined, so a team with most of the matches has
+no more rows than opponents, and only a few sums reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.solvers import solve_block
+from ..operators.solvers import solve_region
 from ..session import fresh_dir, materialize
 from ..sources.readers import Sources
 from .teams import rated_matches
 
 MEAN = 1500.0
 POINTS = 400 / math.log(10)  # rating points for a factor of e in the odds
-# Part of each correction that is applied where other blocks are corrected at the
-# same time: in full steps two teams that mostly meet each other would overshoot.
-STEP = 0.8
+TEAM = ["region", "team_id"]
+# How far conjugate gradients bring down the squared error of one Newton correction.
+CLOSER = 1e-4
 
 
 def pair_results(matches: DataFrame) -> DataFrame:
@@ -43,28 +43,74 @@ def pair_results(matches: DataFrame) -> DataFrame:
                                                 F.sum("win").alias("wins"))
 
 
-def _next_ratings(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One round over all blocks."""
-    fixed = 1 / (1 + F.exp(-F.col("rating")))
-    rise = F.sum(1 - 2 * fixed) / F.sum(2 * fixed * (1 - fixed))
-    level = ratings.groupBy("region").agg(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rise)).alias("rise"))
-    ratings = ratings.join(level, "region").withColumn("rating", F.col("rating") + F.col("rise"))
-    opponents = ratings.select("region", F.col("team_id").alias("opponent_id"),
-                               F.col("rating").alias("against"), F.col("block").alias("_block"))
-    solved = (pairs.select("region", "team_id", "opponent_id", "matches")
-              .join(opponents, ["region", "opponent_id"])
-              .join(ratings.select("region", "team_id", "block", "rating",
-                                   F.col("wins").alias("team_wins")), ["region", "team_id"])
-              .withColumn("opponent_here", F.col("block") == F.col("_block"))
-              .groupBy("region", "block").applyInPandas(
-                  solve_block, "region string, team_id long, solved double, surplus double, "
-                               "firmness double"))
-    step = F.when(F.col("blocks") == 1, 1.0).otherwise(STEP)
-    return ratings.drop("surplus", "firmness").join(solved, ["region", "team_id"]).select(
-        "region", "team_id", "block", "blocks", "matches", "wins",
-        (F.col("rating") + step * (F.col("solved") - F.col("rating"))).alias("rating"),
-        "surplus", "firmness")
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written and read back, which ends their lineage."""
+    path = fresh_dir(df.sparkSession, "ratings")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _with_opponents(pairs: DataFrame, teams: DataFrame, value: str) -> DataFrame:
+    """Pairs with the opponent's ``value`` as ``theirs``.  Joined by a shuffle, as a
+    broadcast in every step would send all teams through the driver again and again."""
+    theirs = teams.select("region", F.col("team_id").alias("opponent_id"),
+                          F.col(value).alias("theirs"))
+    return pairs.join(theirs.hint("shuffle_hash"), ["region", "opponent_id"])
+
+
+def _correction(slopes: DataFrame, teams: DataFrame, error: float, steps: int):
+    """Conjugate gradients for one Newton correction: the teams with their ``move``,
+    and the steps left.  ``left`` is what a team's move does not explain yet."""
+    goal = error * CLOSER
+    while error > goal and steps > 0:
+        others = _with_opponents(slopes, teams, "search").groupBy(*TEAM).agg(
+            F.sum(F.col("slope") * F.col("theirs")).alias("others"))
+        teams = _stored(teams.join(others.hint("shuffle_hash"), TEAM).withColumn(
+            "change", F.col("weight") * F.col("search") - F.col("others")).drop("others"))
+        left, change, weight = map(F.col, ("left", "change", "weight"))
+        curve, mixed, square = teams.agg(F.sum(F.col("search") * change),
+                                         F.sum(left * change / weight),
+                                         F.sum(change * change / weight)).first()
+        size = error / curve
+        before, error = error, max(0.0, error - 2 * size * mixed + size * size * square)
+        teams = teams.withColumns({"move": F.col("move") + size * F.col("search"),
+                                   "left": left - size * change}).withColumn(
+            "search", F.col("left") / weight + error / before * F.col("search"))
+        steps -= 1
+    return teams, steps
+
+
+def _large_regions(pairs: DataFrame, teams: DataFrame, tolerance: float,
+                   steps: int) -> DataFrame:
+    """Ratings of the given teams.  The largest surplus of wins over the least pull
+    towards the mean bounds the distance to the solution, so the corrections end when
+    that is small enough."""
+    won, n = F.col("wins") + 1, F.col("matches")
+    teams = _stored(teams.select(*TEAM, won.alias("won"),
+                                 F.log(won / (n + 1 - F.col("wins"))).alias("rating")))
+    while steps > 0:
+        chance = 1 / (1 + F.exp(F.col("theirs") - F.col("rating")))
+        slopes = _stored(_with_opponents(pairs, teams, "rating").join(
+            teams.hint("shuffle_hash"), TEAM).select(
+            *TEAM, "opponent_id", (n * chance).alias("expected"),
+            (n * chance * (1 - chance)).alias("slope")))
+        fixed = 1 / (1 + F.exp(-F.col("rating")))
+        sums = slopes.groupBy(*TEAM).agg(F.sum("expected").alias("expected"),
+                                         F.sum("slope").alias("slope"))
+        state = _stored(teams.join(sums.hint("shuffle_hash"), TEAM).withColumn(
+            "pull", 2 * fixed * (1 - fixed)).select(
+            *TEAM, "won", "rating", "pull", (F.col("slope") + F.col("pull")).alias("weight"),
+            (F.col("won") - F.col("expected") - 2 * fixed).alias("left"),
+            F.lit(0.0).alias("move")).withColumn("search", F.col("left") / F.col("weight")))
+        worst, error = state.agg(F.max(F.abs("left")) / F.min("pull"),
+                                 F.sum(F.col("left") * F.col("search"))).first()
+        if worst is None or worst * POINTS <= tolerance:
+            return teams
+        moved, steps = _correction(slopes, state, error, steps - 1)
+        largest = moved.agg(F.max(F.abs("move"))).first()[0]
+        teams = _stored(moved.select(
+            *TEAM, "won", (F.col("rating") + F.col("move") / max(1.0, largest)).alias("rating")))
+    raise RuntimeError("ratings did not settle")
 
 
 def joint_ratings(matches: DataFrame, tolerance: float = 0.05, block_teams: int = 1000,
@@ -72,33 +118,25 @@ def joint_ratings(matches: DataFrame, tolerance: float = 0.05, block_teams: int
     """Ratings within ``tolerance`` points of the solution, from matches with
     region, team1_id, team2_id and winning_team_id.
 
-    The largest surplus of wins over the least pull towards the mean bounds the
-    distance to the solution, so the rounds end when that is small enough.  Each
-    round's ratings are written and read back, which ends their lineage and lets
-    Spark know their size."""
-    spark = matches.sparkSession
+    A region of up to ``block_teams`` teams is solved in one task, larger ones in at
+    most ``max_rounds`` steps over all tasks."""
     pairs = materialize(pair_results(matches))
-    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("region")) / block_teams)
-    ratings = pairs.groupBy("region", "team_id").agg(
-        F.sum("matches").alias("matches"), F.sum("wins").alias("wins")).withColumn(
-        "blocks", blocks).withColumns({
-            "block": F.pmod(F.xxhash64("team_id"), F.col("blocks")), "rating": F.lit(0.0)})
-    for _ in range(max_rounds):
-        path = fresh_dir(spark, "ratings")
-        _next_ratings(ratings, pairs).write.parquet(path)
-        ratings = spark.read.parquet(path)
-        worst = ratings.agg(F.max(F.abs("surplus")) / F.min("firmness")).first()[0]  # one number
-        if worst is None or worst * POINTS <= tolerance:
-            break
-    else:
-        raise RuntimeError(f"ratings did not settle in {max_rounds} rounds")
-    final = ratings.select("region", "team_id", "matches", "wins",
-                           (MEAN + POINTS * F.col("rating")).alias("rating"))
-    met = pairs.select("region", "team_id", "opponent_id", F.col("matches").alias("n")).join(
-        final.select("region", F.col("team_id").alias("opponent_id"), "rating"),
-        ["region", "opponent_id"]).groupBy("region", "team_id").agg(
-        (F.sum(F.col("n") * F.col("rating")) / F.sum("n")).alias("opponent_rating"))
-    return final.join(met, ["region", "team_id"])
+    teams = materialize(pairs.groupBy(*TEAM).agg(F.sum("matches").alias("matches"),
+                                                 F.sum("wins").alias("wins")))
+    large = materialize(teams.groupBy("region").count().where(
+        F.col("count") > block_teams).select("region"))
+    ratings = pairs.join(large, "region", "left_anti").groupBy("region").applyInPandas(
+        solve_region, "region string, team_id long, rating double")
+    if not large.isEmpty():
+        ratings = ratings.unionByName(_large_regions(
+            _stored(pairs.join(large, "region", "left_semi")),
+            teams.join(large, "region", "left_semi"), tolerance, max_rounds).select(
+            *TEAM, "rating"))
+    final = _stored(teams.join(ratings.hint("shuffle_hash"), TEAM).select(
+        *TEAM, "matches", "wins", (MEAN + POINTS * F.col("rating")).alias("rating")))
+    met = _with_opponents(pairs, final, "rating").groupBy(*TEAM).agg(
+        (F.sum(F.col("matches") * F.col("theirs")) / F.sum("matches")).alias("opponent_rating"))
+    return final.join(met.hint("shuffle_hash"), TEAM)
 
 
 def joint_team_ratings(spark: SparkSession, source_dir: str) -> DataFrame:

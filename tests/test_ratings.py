@@ -67,6 +67,16 @@ def test_a_region_split_over_tasks(spark):
           block_teams=5)
 
 
+def test_separate_leagues_of_a_split_region_settle_in_few_rounds(spark):
+    pick = random.Random(8)
+    matches = []
+    for league in range(0, 300, 10):
+        for _ in range(150):
+            a, b = pick.sample(range(league, league + 6), 2)
+            matches.append(("one", a, b, pick.choice([a, a, b] if a < b else [a, b, b])))
+    check(spark, matches, block_teams=20, max_rounds=40)
+
+
 def test_order_and_sides_do_not_matter(spark, test_data_dir):
     rows = rated_matches(Sources.files(spark, os.path.join(test_data_dir, "sf0.01"))).select(
         "region", "team1_id", "team2_id", "winning_team_id").collect()
