@@ -8,8 +8,9 @@ import contextlib
 import io
 import os
 
-from arena_analytics.plans import players, teams
+from arena_analytics.plans import players, quality, teams
 from arena_analytics.plans.fact import FactBuild
+from arena_analytics.sources.readers import Sources
 
 
 def _plan(df) -> str:
@@ -19,6 +20,16 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
+@contextlib.contextmanager
+def _setting(spark, key, value):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _dir(test_data_dir):
     return os.path.join(test_data_dir, "sf0.001")
 
@@ -89,3 +100,9 @@ def test_week_ids_cost_stat_rows_no_second_shuffle(spark, test_data_dir):
         assert len(shuffles) == 1 and "hashpartitioning(match_map_id" in shuffles[0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_stat_rows_are_read_and_grouped_once_to_be_judged(spark, test_data_dir):
+    with _setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = _plan(quality.judge_stat_rows(Sources.files(spark, _dir(test_data_dir))))
+    assert plan.count("player_map_stats.parquet]") == 1
