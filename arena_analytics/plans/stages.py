@@ -85,14 +85,20 @@ _PARENTS = (("match_map", "map", "match_map_id"), ("matches", "fixture", "map_ma
 
 
 def _joined(spark: SparkSession, source_dir: str, depth: int) -> DataFrame:
-    """Stat rows with all columns of their first ``depth`` parents."""
+    """Stat rows with all columns of their first ``depth`` parents.
+
+    The parents are joined with each other first, so that the stat table crosses the
+    network once, by map.  The hint keeps it from being sorted for that: a task holds
+    its maps' records instead, a tenth of the rows."""
     sources = Sources.files(spark, source_dir)
-    rows = sources["player_map_stats"]
+    parents = None
     for table, prefix, key in _PARENTS[:depth]:
         parent = sources[table].select(
             *[F.col(c).alias(f"{prefix}_{c}") for c in sources[table].columns])
-        rows = rows.join(parent, rows[key] == parent[f"{prefix}_id"], "left")
-    return rows
+        parents = parent if parents is None else parents.join(
+            parent, F.col(key) == F.col(f"{prefix}_id"), "left")
+    return sources["player_map_stats"].join(
+        parents.hint("shuffle_hash"), F.col("match_map_id") == F.col("map_id"), "left")
 
 
 def join_match_map(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import contextlib
 import io
 import os
 
-from arena_analytics.plans import players, quality, teams
+from arena_analytics.plans import players, quality, stages, teams
 from arena_analytics.plans.fact import FactBuild
 from arena_analytics.sources.readers import Sources
 
@@ -106,3 +106,11 @@ def test_stat_rows_are_read_and_grouped_once_to_be_judged(spark, test_data_dir):
     with _setting(spark, "spark.sql.adaptive.enabled", "false"):
         plan = _plan(quality.judge_stat_rows(Sources.files(spark, _dir(test_data_dir))))
     assert plan.count("player_map_stats.parquet]") == 1
+
+
+def test_stat_rows_cross_the_network_once_to_meet_all_parents(spark, test_data_dir):
+    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for job in (stages.join_match,):
+            shuffles = [part for part in _plan(job(spark, _dir(test_data_dir))).split("\n\n")
+                        if "Exchange" in part and "damage_dealt" in part]
+            assert len(shuffles) == 1
