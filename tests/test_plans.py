@@ -110,7 +110,7 @@ def test_stat_rows_are_read_and_grouped_once_to_be_judged(spark, test_data_dir):
 
 def test_stat_rows_cross_the_network_once_to_meet_all_parents(spark, test_data_dir):
     with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        for job in (stages.join_match, stages.join_phase):
+        for job in (stages.join_match, stages.join_phase, stages.join_tournament):
             shuffles = [part for part in _plan(job(spark, _dir(test_data_dir))).split("\n\n")
                         if "Exchange" in part and "damage_dealt" in part]
             assert len(shuffles) == 1
