@@ -114,3 +114,10 @@ def test_stat_rows_cross_the_network_once_to_meet_all_parents(spark, test_data_d
             shuffles = [part for part in _plan(job(spark, _dir(test_data_dir))).split("\n\n")
                         if "Exchange" in part and "damage_dealt" in part]
             assert len(shuffles) == 1
+
+
+def test_stat_rows_are_not_sorted_to_meet_their_maps(spark, test_data_dir):
+    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = _plan(FactBuild.files(spark, _dir(test_data_dir)).enriched)
+    assert not [part for part in plan.split("\n\n") if ") Sort\n" in part
+                and "damage_dealt" in part]
