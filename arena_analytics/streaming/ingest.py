@@ -97,9 +97,10 @@ def append_fact_stream(spark: SparkSession, stats_path: str, sources: Sources, s
 
     One sink belongs to one checkpoint: the sink's commit log numbers its
     batches, and a rerun with the same checkpoint resumes after the last
-    committed one."""
+    committed one.  A batch's rows are dealt by tournament before they are written:
+    otherwise every task would add a file to nearly every tournament's folder."""
     stream = read_stream(spark, stats_path, "player_map_stats", max_files_per_trigger)
-    rows = kept_stat_rows(stream, sources)
+    rows = kept_stat_rows(stream, sources).repartition("region", "tournament_id")
     run_stream(rows.writeStream.format("parquet").outputMode("append")
          .partitionBy("region", "tournament_id").option("path", sink), checkpoint)
 

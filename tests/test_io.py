@@ -170,6 +170,21 @@ def test_stream_restart_neither_loses_nor_repeats_rows(spark, test_data_dir):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
+def test_a_streamed_batch_adds_one_file_to_a_tournament(spark, test_data_dir):
+    sources = Sources.files(spark, os.path.join(test_data_dir, "sf0.001"))
+    inbox, out = _scratch(), _scratch()
+    for i in range(16):
+        _arrive(sources["player_map_stats"].where(F.col("id") % 16 == i), inbox, f"p{i}")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would leave one task here
+    try:
+        ingest.append_fact_stream(spark, inbox, sources, f"{out}/fact", f"{out}/ckpt")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    folders = glob.glob(f"{out}/fact/region=*/tournament_id=*")
+    assert folders and all(len(glob.glob(f"{f}/*.parquet")) == 1 for f in folders)
+
+
 def test_streamed_weekly_totals_survive_a_restart(spark, test_data_dir):
     src = os.path.join(test_data_dir, "sf0.001")
     inbox = _scratch()
