@@ -3,10 +3,12 @@
 Texts are compared as lower-case words joined by single blanks.  The search
 misses no copy within the edit bound, by the pigeonhole principle:
 
-1. An item is cut into parts of up to 64 letters.  If the item has no more edits
-   than allowed, one of its parts has no more than its share of them.
-2. Such a part is cut into seeds, so many that one of them has one edit at most.
-   Two strings are one edit apart only if they agree once a letter is left out
+1. An item is cut into seeds, so many that fewer than two edits a seed are allowed.
+   Neighbouring seeds form parts of up to 64 letters, one of which keeps to that
+   measure, and so does one of its seeds: it has one edit at most.  If an even
+   number of edits is allowed, one edit less is left for the last seed: it counts
+   only without any, and may be a letter shorter.
+2. Two strings are one edit apart only if they agree once a letter is left out
    of each, so seeds are looked up in a table of such shortened strings.
 3. Wherever a seed is found, its part is compared with the text around it, for
    many places at once, by the bit-vector form of the dynamic programme.
@@ -35,7 +37,7 @@ from arena_analytics.llm.text_arrays import (LETTER, NUMBER, byte_classes, chara
                                              encode, flatten, gather_lists, pieces, runs_of,
                                              slices)
 
-SEED = 8  # letters; shorter only for items of fewer than 40
+SEED = 9  # letters; shorter only for items of about 70 and fewer
 PART = 64
 # Scripts written without blanks: Thai, Lao, Burmese, Khmer, kana and Han.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
@@ -108,7 +110,8 @@ def _shortened(here: np.ndarray, next_: np.ndarray, size: int, out: int) -> np.n
 
 
 def _tag(size: int, out: int) -> np.uint64:
-    return np.uint64((size * 8 + out) << 56)
+    """Tells apart shortened strings that lack different letters."""
+    return np.uint64((size * 16 + out) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF)
 
 
 def nearest(match: Callable[[int], np.ndarray], size: np.ndarray, steps: int, kind: type,
@@ -155,21 +158,25 @@ class Benchmark:
             if not edited[i]:
                 self._add_exact(i)
                 continue
-            length, n_parts = int(self.length[i]), -(-int(self.length[i]) // PART)
-            most = int(self.most[i]) // n_parts
-            n_seeds = most // 2 + 1
+            length, most = int(self.length[i]), int(self.most[i])
+            n_seeds = max(most // 2 + 1, length // (PART // 2) + 1)
+            exact = n_seeds > 1 and 2 * n_seeds == most + 2
+            size = min(SEED, (length + exact) // n_seeds)
+            wide, n_wide = length - exact * (size - 1), n_seeds - exact
+            cuts = [wide * x // n_wide for x in range(n_wide + 1)] + [length] * exact
+            n_parts = -(-n_seeds // ((PART - 1) * n_wide // wide))
             for k in range(n_parts):
-                low, high = (length * x // n_parts for x in (k, k + 1))
-                size = min(SEED, (high - low) // n_seeds)
-                cuts = [(high - low) * x // n_seeds for x in range(n_seeds + 1)]
-                for x in range(n_seeds):
-                    seeds.append((len(parts), cuts[x], size))
-                    end = min(x + 3, n_seeds)
-                    chains.append((len(parts), cuts[x], min(cuts[end], cuts[x] + 32),
-                                   2 * (end - x) - 1))
-                parts.append((i, low, high - low, most))
+                first, last = (n_seeds * x // n_parts for x in (k, k + 1))
+                low = cuts[first]
+                for x in range(first, last):
+                    seeds.append((len(parts), cuts[x] - low, size, exact and x == n_wide))
+                    end = min(x + 3, last)
+                    chains.append((len(parts), cuts[x] - low, min(cuts[end], cuts[x] + 32) - low,
+                                   2 * (end - x) - 1 - (exact and end == n_seeds)))
+                parts.append((i, low, cuts[last] - low,
+                              2 * (last - first) - 1 - (exact and last == n_seeds)))
         self.parts = np.array(parts, np.int64).reshape(-1, 4)
-        self.seeds = np.array(seeds, np.int64).reshape(-1, 3)
+        self.seeds = np.array(seeds, np.int64).reshape(-1, 4)
         self.chains = np.array(chains, np.int64).reshape(-1, 4)
         self._fill_table()
         # Places of each letter in each part, which ends at the highest bit; the
@@ -192,7 +199,7 @@ class Benchmark:
             int.from_bytes(head, "little"), []).append((i, len(before), pattern))
 
     def _fill_table(self) -> None:
-        part, offset, size = self.seeds.T
+        part, offset, size, exact = self.seeds.T
         item, low = self.parts[part, 0], self.parts[part, 1]
         letters = _packed(self.words.data)
         at = self.begin[item] + low + offset
@@ -204,14 +211,15 @@ class Benchmark:
             # Another letter; one left out of the text; one put into it.
             for there, here in {*((k, k) for k in range(n)), *((n - 1, k) for k in range(n)),
                                 *((k, n - 1) for k in range(n))}:
-                keys.append(cut[here] | _tag(n, there))
-                owners.append(own)
+                some = (exact[own] == 0) | (there == here == n - 1)
+                keys.append(cut[here][some] ^ _tag(n, there))
+                owners.append(own[some])
         key, owner = np.concatenate(keys), np.concatenate(owners)
         bits = min(max(len(key) * 64, 1 << 16).bit_length(), 26)
         self.shift = np.uint64(64 - bits)
         slot = self._slot(key)
         order = np.argsort(slot, kind="stable")
-        self.owner = owner[order]
+        self.owner, self.keys = owner[order], key[order]
         distinct, first = np.unique(slot[order], return_index=True)
         self.bounds = np.append(first, len(key))
         self.known = np.zeros(1 << bits, bool)
@@ -231,7 +239,7 @@ class Benchmark:
             some = []
             for size in self.sizes:
                 for out in range(size):
-                    key = _shortened(here, next_, size, out) | _tag(size, out)
+                    key = _shortened(here, next_, size, out) ^ _tag(size, out)
                     slot = self._slot(key)
                     at = np.flatnonzero(self.known[slot])
                     group = self.group[slot[at]]
@@ -239,7 +247,9 @@ class Benchmark:
                     count = self.bounds[group + 1] - low
                     entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(
                         count.sum())
-                    some.append(np.repeat(at, count) * len(self.seeds) + self.owner[entry])
+                    at = np.repeat(at, count)
+                    same = self.keys[entry] == key[at]
+                    some.append(at[same] * len(self.seeds) + self.owner[entry[same]])
             if some:
                 place, seed = np.divmod(np.unique(np.concatenate(some)), max(len(self.seeds), 1))
                 places.append(place + begin)

@@ -119,3 +119,11 @@ def test_short_items_and_scripts_without_blanks(spark):
                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 2), (5, 3), (6, 4)}
     assert {r.doc_id for r in found if r.distance} == {4}
+
+
+def test_seeds_are_long_and_no_more_than_needed():
+    rng = random.Random(5)
+    items = ["".join(rng.choices("abcdefgh", k=k)) for k in range(71, 400)]
+    known = Benchmark([*enumerate(items)], 0.2)
+    assert known.sizes == [9]
+    assert len(known.seeds) == sum(int(0.2 * len(item)) // 2 + 1 for item in items)
