@@ -35,7 +35,7 @@ from arena_analytics.llm.components import components
 from arena_analytics.llm.tables import read_table
 from arena_analytics.llm.text_arrays import (LETTER, NUMBER, byte_classes, character_classes,
                                              encode, flatten, pieces, runs_of, slices)
-from arena_analytics.session import fresh_dir, materialize
+from arena_analytics.session import materialize, store
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares a band with probability 0.99995
@@ -173,10 +173,8 @@ def _with_text(nodes: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame
         F.col("chosen_id"))).drop("doc_id", "chosen", "chosen_id").dropDuplicates(["node"])
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _verify(pairs: DataFrame, of_node: DataFrame, threshold: float) -> DataFrame:
     """The pairs of texts (``a``, ``b``) that are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    of_node = materialize(_with_text(ends, docs, texts).select("node", "text"))
     joined = pairs.join(of_node.toDF("a", "text_a"), "a").join(of_node.toDF("b", "text_b"), "b")
     return materialize(joined.select("a", "b", "text_a", "text_b").mapInArrow(
         _compare(threshold), "a binary, b binary"))
@@ -231,8 +229,8 @@ def _rarest(counts: np.ndarray, threshold: float):
     return rarest
 
 
-def _pairs_between_classes(members: DataFrame, classes: DataFrame, docs: DataFrame,
-                           texts: DataFrame, threshold: float) -> DataFrame:
+def _pairs_between_classes(members: DataFrame, classes: DataFrame, of_node: DataFrame,
+                           threshold: float) -> DataFrame:
     """Pairs of texts of different classes that may be similar, among the texts
     of buckets that hold several classes."""
     placed = members.join(classes, "node", "left").select(
@@ -240,7 +238,7 @@ def _pairs_between_classes(members: DataFrame, classes: DataFrame, docs: DataFra
     mixed = placed.groupBy("bucket").agg(
         F.min("least").alias("low"), F.max("least").alias("high")).where("low < high")
     nodes = placed.join(mixed.select("bucket"), "bucket").select("node", "least").distinct()
-    left = materialize(_with_text(nodes, docs, texts))
+    left = store(nodes.join(of_node, "node"), "mixed-texts")
 
     counts = np.zeros(COUNTERS, np.int64)
     table = left.select("text").mapInArrow(_count_shingles, "slot long, n long").groupBy(
@@ -283,27 +281,28 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     NULL counts as empty text.  Equal texts share a class, also those without
     words, which are near duplicates of nothing else.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("node"))
-    path = fresh_dir(spark, "signatures")
-    docs.mapInArrow(_sign, "doc_id long, node binary, size long, bands array<long>").groupBy(
-        "node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
-                    F.first("bands").alias("bands")).write.parquet(path)
-    texts = spark.read.parquet(path)
+    signed = docs.mapInArrow(_sign, "doc_id long, node binary, size long, bands array<long>")
+    texts = store(signed.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
+        F.first("bands").alias("bands")), "signatures")
 
     members = texts.select("node", "size", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     met = materialize(members.join(shared, "bucket").groupBy("node", "size").agg(
         F.sum("crowd").alias("met"), F.collect_list("bucket").alias("buckets")))
+    # All comparisons are between these texts, so the documents are searched for them once.
+    of_node = store(_with_text(met.select("node"), docs, texts).select("node", "text"),
+                    "shared-texts")
     members = met.select("node", "size", "met", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("met", "node", "size")).alias("hub"))
     similar_size = (F.least("size", "hub.size") >= threshold * F.greatest("size", "hub.size"))
     stars = members.join(hubs, "bucket").where("node <> hub.node").where(similar_size).select(
         F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
-    links = _verify(materialize(stars), docs, texts, threshold)
-    pairs = _pairs_between_classes(members, components(links), docs, texts, threshold)
-    classes = components(links.union(_verify(materialize(pairs), docs, texts, threshold)))
+    links = _verify(materialize(stars), of_node, threshold)
+    pairs = _pairs_between_classes(members, components(links), of_node, threshold)
+    classes = components(links.union(_verify(materialize(pairs), of_node, threshold)))
 
     named = texts.select("node", "doc_id").join(classes, "node", "left").withColumn(
         "class_key", F.coalesce("least", "node"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "arena-analytics",
                   shuffle_partitions: int | None = None,
@@ -89,6 +93,29 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{working_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run in this block drop their shuffle files when they end.
+
+    Otherwise the files stay on the executors' disks until the driver happens to
+    collect garbage, so a job of many steps holds those of all earlier steps."""
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the working folder and read it from there:
+    as ``materialize``, but in compressed columns, for wide rows such as texts."""
+    path = fresh_dir(df.sparkSession, label)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
@@ -98,4 +125,5 @@ def materialize(df: DataFrame) -> DataFrame:
     so a lost executor re-reads it instead of recomputing the whole lineage.
     """
     working_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)  # a query of its own: ``df`` may run again

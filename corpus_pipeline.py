@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from arena_analytics.llm import (benchmark_overlap, bpe, language, near_duplicates,
                                  repeated_passages)
 from arena_analytics.llm.tables import default_tokenizer, read_table
-from arena_analytics.session import fresh_dir
+from arena_analytics.session import store
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages, from the ``documents`` table to token ids."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = fresh_dir(spark, f"stage-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = store(stage(spark, docs, sf_dir), f"stage-{name}")
     return docs

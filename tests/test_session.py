@@ -49,3 +49,21 @@ def test_a_cluster_session_must_name_the_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         working_dir(Session())
+
+
+def test_stored_results_leave_no_shuffle_files(tmp_path):
+    """Run apart, since the folder of the shuffle files is fixed when Spark starts."""
+    script = textwrap.dedent(f"""
+        import pathlib, sys
+        sys.path.insert(0, {ROOT!r})
+        from arena_analytics.session import build_session, materialize, store
+        spark = build_session("local[2]", extra={{"spark.local.dir": {str(tmp_path)!r}}})
+        rows = spark.range(1000).repartition(3).groupBy("id").count()
+        kept = materialize(rows), store(rows, "rows")
+        print("FILES", len([*pathlib.Path({str(tmp_path)!r}).rglob("shuffle_*.data")]))
+        print("ROWS", *[df.count() for df in (*kept, rows)])
+    """)
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True,
+                          timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "FILES 0\nROWS 1000 1000 1000" in done.stdout
