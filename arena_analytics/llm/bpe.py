@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding by a trie of distinct words.
 
-The words of a slice of texts are put into a trie of byte prefixes, and the
-trie is walked depth first.  Every node keeps one state: the last token of its
-prefix's encoding, and the node at which that token begins.  The state follows
-from the node's ancestors alone: the last token is the one suffix of the prefix
-that is a token and may follow the last token of what stands before it.  So a
-prefix shared by many words is encoded once, and a word's encoding is read by
-following the states back from its node.
+The sorted words of a slice of texts form a trie of byte prefixes, which is
+walked depth first.  Every node has one state: the last token of its prefix's
+encoding, and where that token begins.  The state follows from the node's
+ancestors alone: the last token is the one suffix of the prefix that is a token
+and may follow the last token of what stands before it.  So a prefix shared by
+many words is encoded once, a word's encoding is read by following the states
+back from its node, and only the states on the way to the current word are kept.
 
 Two tokens may stand side by side exactly when merging their joined bytes gives
 the same two tokens again; the answers are kept, as few pairs ever meet.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,49 +105,45 @@ class TokenPairs(dict):
 class WordTrie:
     """Byte prefixes with their last token; see the module's description."""
 
-    def __init__(self, vocabulary: Vocabulary, most_nodes: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, most_pairs: int = 250_000):
         self.vocabulary = vocabulary
-        self.most_nodes = most_nodes
+        self.most_pairs = most_pairs
         self.pairs = TokenPairs(vocabulary)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.children: dict[int, int] = {}
-        self.last = [-1]
-        self.begins = [0]
 
     def encode_sorted(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of words given in byte order, end to end, and the offsets
         of each word.  Sorted words visit the trie depth first."""
         ids, longest = self.vocabulary.ids, self.vocabulary.longest
         may_follow = self.pairs.__getitem__
-        flat: list[int] = []
+        flat = array("i")
         offsets = [0]
+        last, begins = [-1], [0]  # by length of the prefix
+        before = b""
         for word in words:
-            if len(self.last) > self.most_nodes:
-                self._clear()
-            children, last, begins = self.children, self.last, self.begins
-            node, path = 0, [0]
-            for end, byte in enumerate(word, 1):
-                below = children.get(node << 8 | byte)
-                if below is None:
-                    below = children[node << 8 | byte] = len(last)
-                    for start in range(max(0, end - longest), end):
-                        token = ids.get(word[start:end])
-                        if token is None:
-                            continue
-                        if not start or may_follow((last[path[start]], token)):
-                            break
-                    last.append(token)
-                    begins.append(path[start])
-                node = below
-                path.append(node)
+            if len(self.pairs) > self.most_pairs:
+                self.pairs.clear()
+            shared = 0
+            for old, new in zip(before, word):
+                if old != new:
+                    break
+                shared += 1
+            del last[shared + 1:], begins[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                for start in range(max(0, end - longest), end):
+                    token = ids.get(word[start:end])
+                    if token is not None and (
+                            not start or may_follow((last[start], token))):
+                        break
+                last.append(token)
+                begins.append(start)
             tokens = []
-            while node:
-                tokens.append(last[node])
-                node = begins[node]
-            flat += reversed(tokens)
+            end = len(word)
+            while end:
+                tokens.append(last[end])
+                end = begins[end]
+            flat.extend(reversed(tokens))
             offsets.append(len(flat))
+            before = word
         return np.array(flat, np.int64), np.array(offsets, np.int64)
 
 

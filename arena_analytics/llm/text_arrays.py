@@ -47,7 +47,8 @@ def flatten(column: pa.Array | pa.ChunkedArray) -> Flat:
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``limit`` bytes of text, at
-    least one row each, so temporary arrays stay small."""
+    least one row each, so temporary arrays stay small.  Arrow keeps what it
+    frees, and a worker process outlives its task, so at the end it is given back."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -58,6 +59,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def character_classes() -> np.ndarray:

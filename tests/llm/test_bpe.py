@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
+from itertools import product
 
 import pytest
 from tokenizers import Tokenizer
 
-from arena_analytics.llm.bpe import bpe_round_trip, document_tokens, encode_documents
+from arena_analytics.llm.bpe import (Vocabulary, WordTrie, bpe_round_trip, document_tokens,
+                                     encode_documents, read_definition)
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["a", "é", "<|endoftext|>", " the", "ing", "\n", "  ", "🙂", "ß", "'s", "'", "0", "12",
@@ -48,6 +51,16 @@ def test_ids_are_the_library_s(spark, tokenizer):
     assert found == {1: tokenizer.encode("The cat's 12 hats").ids, 2: []}
 
 
+def test_encoded_words_take_no_memory():
+    trie = WordTrie(Vocabulary(read_definition(FILE)))
+    words = [*map(bytes, product(b"ab", repeat=14))]
+    tracemalloc.start()
+    trie.encode_sorted(words)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1 << 20
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe_round_trip(docs, FILE).collect() == []
