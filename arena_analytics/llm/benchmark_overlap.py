@@ -170,14 +170,15 @@ class Benchmark:
                 low = cuts[first]
                 for x in range(first, last):
                     seeds.append((len(parts), cuts[x] - low, size, exact and x == n_wide))
-                    end = min(x + 3, last)
-                    chains.append((len(parts), cuts[x] - low, min(cuts[end], cuts[x] + 32) - low,
-                                   2 * (end - x) - 1 - (exact and end == n_seeds)))
+                    chains.append([
+                        (len(parts), cuts[x] - low, min(cuts[end], cuts[x] + 32) - low,
+                         2 * (end - x) - 1 - (exact and end == n_seeds))
+                        for end in (min(x + 2, last), min(x + 3, last))])
                 parts.append((i, low, cuts[last] - low,
                               2 * (last - first) - 1 - (exact and last == n_seeds)))
         self.parts = np.array(parts, np.int64).reshape(-1, 4)
         self.seeds = np.array(seeds, np.int64).reshape(-1, 4)
-        self.chains = np.array(chains, np.int64).reshape(-1, 4)
+        self.chains = np.array(chains, np.int64).reshape(-1, 2, 4)
         self._fill_table()
         # Places of each letter in each part, which ends at the highest bit; the
         # bits below it match any letter.
@@ -224,6 +225,7 @@ class Benchmark:
         self.bounds = np.append(first, len(key))
         self.known = np.zeros(1 << bits, bool)
         self.known[distinct] = True
+        self.likely = self.known.reshape(-1, 8).any(axis=1)  # small enough for a core's cache
         self.group = np.zeros(1 << bits, np.int32)
         self.group[distinct] = np.arange(len(distinct))
 
@@ -233,40 +235,43 @@ class Benchmark:
     def seeded(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place, seed) wherever a seed stands with one edit at most."""
         places, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for begin in range(0, len(letters) - 1, 1 << 15):
-            here, next_ = (letters[begin + k:min(begin + (1 << 15), len(letters) - 1) + k]
+        for begin in range(0, len(letters) - 1, 1 << 14):
+            here, next_ = (letters[begin + k:min(begin + (1 << 14), len(letters) - 1) + k]
                            for k in (0, 1))
             some = []
             for size in self.sizes:
                 for out in range(size):
                     key = _shortened(here, next_, size, out) ^ _tag(size, out)
                     slot = self._slot(key)
-                    at = np.flatnonzero(self.known[slot])
-                    group = self.group[slot[at]]
-                    low = self.bounds[group]
-                    count = self.bounds[group + 1] - low
+                    at = np.flatnonzero(self.likely.take(slot >> 3))
+                    at = at[self.known.take(slot.take(at))]
+                    group = self.group.take(slot.take(at))
+                    low = self.bounds.take(group)
+                    count = self.bounds.take(group + 1) - low
                     entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(
                         count.sum())
                     at = np.repeat(at, count)
-                    same = self.keys[entry] == key[at]
-                    some.append(at[same] * len(self.seeds) + self.owner[entry[same]])
+                    same = np.flatnonzero(self.keys.take(entry) == key.take(at))
+                    some.append(at.take(same) * len(self.seeds)
+                                + self.owner.take(entry.take(same)))
             if some:
                 place, seed = np.divmod(np.unique(np.concatenate(some)), max(len(self.seeds), 1))
                 places.append(place + begin)
                 seeds.append(seed)
         return np.concatenate(places), np.concatenate(seeds)
 
-    def chained(self, padded: np.ndarray, place: np.ndarray, seed: np.ndarray) -> np.ndarray:
-        """Whether the letters from each seed on, up to two seeds further, have
-        fewer than two edits a seed.  If all seeds of a part together do, so does
-        every such run from at least one of them."""
-        part, begin, end, most = self.chains[seed].T
+    def chained(self, padded: np.ndarray, place: np.ndarray, seed: np.ndarray,
+                further: int) -> np.ndarray:
+        """Whether the letters from each seed on, up to one or two seeds further,
+        have fewer than two edits a seed.  If all seeds of a part together do, so
+        does every such run from at least one of them."""
+        part, begin, end, most = self.chains[seed, further - 1].T
         size = end - begin
         row, left = part * 256, (self.parts[part, 2] - end).astype(np.uint64)
         places, fill = self.places.ravel(), ((1 << 32 - size) - 1).astype(np.uint32)
 
         def match(step: int) -> np.ndarray:
-            letter = places[row + padded[place + step]]
+            letter = places.take(row + padded.take(place + step))
             return ((letter << left) >> np.uint64(32)).astype(np.uint32) | fill
 
         return nearest(match, size, int((size + most).max(initial=0)), np.uint32) <= most
@@ -275,7 +280,7 @@ class Benchmark:
         """Whether each part stands about ``place`` with its share of edits at most."""
         size, most = self.parts[part, 2], self.parts[part, 3]
         at, row, places = np.maximum(place - most, 0), part * 256, self.places.ravel()
-        return nearest(lambda step: places[row + padded[at + step]], size,
+        return nearest(lambda step: places.take(row + padded.take(at + step)), size,
                        int((size + 2 * most).max(initial=0)), np.uint64) <= most
 
     def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
@@ -285,11 +290,12 @@ class Benchmark:
         place, seed = self.seeded(letters)
         padded = np.concatenate([np.zeros(PART, np.uint8), words.data,
                                  np.zeros(3 * PART, np.uint8)])
-        near = np.zeros(len(place), bool)
-        for k in range(0, len(place), 8192):
-            some = slice(k, k + 8192)
-            near[some] = self.chained(padded, place[some] + PART, seed[some])
-        place, seed = place[near], seed[near]
+        for further in (1, 2):
+            near = np.zeros(len(place), bool)
+            for k in range(0, len(place), 8192):
+                some = slice(k, k + 8192)
+                near[some] = self.chained(padded, place[some] + PART, seed[some], further)
+            place, seed = place[near], seed[near]
         part = self.seeds[seed, 0]
         place -= self.seeds[seed, 1]
         near = np.zeros(len(place), bool)

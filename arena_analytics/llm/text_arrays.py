@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -62,8 +63,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     pa.default_memory_pool().release_unused()
 
 
+@cache
 def character_classes() -> np.ndarray:
-    """Class of every code point: white space, letter, number or other.
+    """Class of every code point: white space, letter, number or other.  A worker
+    process works the table out once for all its tasks; it can't be written to.
 
     Letters newer than the running Python's Unicode tables count as other.
     """
@@ -73,6 +76,7 @@ def character_classes() -> np.ndarray:
     table[:len(planes)] = [first.get(unicodedata.category(chr(c))[0], OTHER) for c in planes]
     table[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
            0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
+    table.flags.writeable = False
     return table
 
 

@@ -127,3 +127,8 @@ def test_seeds_are_long_and_no_more_than_needed():
     known = Benchmark([*enumerate(items)], 0.2)
     assert known.sizes == [9]
     assert len(known.seeds) == sum(int(0.2 * len(item)) // 2 + 1 for item in items)
+
+
+def test_character_classes_are_worked_out_once():
+    assert character_classes() is character_classes()
+    assert not character_classes().flags.writeable
